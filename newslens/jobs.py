@@ -8,9 +8,17 @@ Jobs that store tables write below the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newslens.operators import articles as articles_ops
+from newslens.operators import lexicon as lexicon_ops
+from newslens.operators import phrases as phrases_ops
 from newslens.operators import reports
+from newslens.operators import tokens as tokens_ops
+from newslens.operators import vocabulary as vocabulary_ops
 from newslens.operators.sampling import limit_articles, sample_articles
+from newslens.session import fresh_path, work_path
+from newslens.sources import archive, csv, stores
 from newslens.sources.tables import read_table
 
 
@@ -117,3 +125,150 @@ def person_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_news_articles(spark: SparkSession, folder: str) -> DataFrame:
     return limit_articles(read_table(spark, folder, "news_articles"), 10)
+
+
+def _articles(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "news_articles")
+
+
+def _stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stop_words")
+
+
+def filter_business_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return articles_ops.filter_section(_articles(spark, folder), "business")
+
+
+def clean_content(spark: SparkSession, folder: str) -> DataFrame:
+    return articles_ops.clean_articles(_articles(spark, folder))
+
+
+def dedupe_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return articles_ops.dedupe_articles(_articles(spark, folder))
+
+
+def sql_view(spark: SparkSession, folder: str) -> DataFrame:
+    return articles_ops.register_dataset(_articles(spark, folder), "dataset")
+
+
+# --- text preparation --------------------------------------------------------
+
+def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.normalize_articles(_articles(spark, folder))
+
+
+def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.tokenize_articles(_articles(spark, folder))
+
+
+def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.remove_stopwords(_articles(spark, folder), _stop_words(spark, folder))
+
+
+def prepare_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.approx_distinct_terms(_articles(spark, folder))
+
+
+def approx_article_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return tokens_ops.approx_article_length_quantiles(_articles(spark, folder))
+
+
+def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+    return vocabulary_ops.build_vocabulary(tokens)
+
+
+def bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder),
+                                       persist=True)
+    return vocabulary_ops.bag_of_words(tokens, vocabulary_ops.build_vocabulary(tokens))
+
+
+def score_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases_ops.score_phrases(tokens_ops.tokenize_articles(_articles(spark, folder)))
+
+
+def merge_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.tokenize_articles(_articles(spark, folder))
+    return phrases_ops.merge_phrases(tokens, phrases_ops.score_phrases(tokens))
+
+
+def merge_trigrams(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.tokenize_articles(_articles(spark, folder))
+    return phrases_ops.merge_rounds(tokens, rounds=2)
+
+
+def filter_content_words(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+    return lexicon_ops.filter_content_words(tokens.select("crt", "tokens"),
+                                            read_table(spark, folder, "tag_lexicon"))
+
+
+def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
+    tokens = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+    return lexicon_ops.lemmatize(tokens.select("crt", "tokens"),
+                                 read_table(spark, folder, "tag_lexicon"),
+                                 read_table(spark, folder, "lemma_lexicon"))
+
+
+# --- archive, CSV and stores ------------------------------------------------
+
+def _day_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "day_files")
+
+
+def flatten_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.flatten_articles(_day_files(spark, folder))
+
+
+def archive_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.bad_files(_day_files(spark, folder))
+
+
+def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the day files, write the article table and a quarantine list of
+    skipped files next to it, and return the stored articles."""
+    day_files = _day_files(spark, folder)
+    out = fresh_path(spark, "archive")
+    archive.ingest_articles(day_files).write.mode("overwrite").parquet(f"{out}/articles")
+    archive.bad_files(day_files).write.mode("overwrite").parquet(f"{out}/skipped_files")
+    return spark.read.parquet(f"{out}/articles")
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.union_batches(_articles(spark, folder),
+                                 archive.ingest_articles(_day_files(spark, folder)))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the article table as a header CSV folder and read it back."""
+    out = fresh_path(spark, "articles-csv")
+    csv.write_articles_csv(_articles(spark, folder), out)
+    return csv.read_articles_csv_typed(spark, out)
+
+
+def enriched_store(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.write_enriched(_tagged(spark, folder), work_path(spark, "enriched_store"))
+
+
+def topics_store(spark: SparkSession, folder: str) -> DataFrame:
+    return stores.write_topics(_catalog(spark, folder), work_path(spark, "topics_store"))
+
+
+def enriched_store_merge(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    """Merge tagged articles into a fresh month-partitioned store in daily
+    batches (UTC day of stored_at), applied in day order in a few runs."""
+    tagged = _tagged(spark, folder)
+    batches = tagged.withColumn("batch", F.to_date(F.col("stored_at")))
+    days = sorted(r.batch for r in batches.select("batch").distinct().collect())
+    path = fresh_path(spark, "enriched-merge")
+    step = max(1, -(-len(days) // chunks))
+    for start in range(0, len(days), step):
+        upto = days[min(start + step, len(days)) - 1]
+        stores.merge_enriched(batches.where(F.col("batch") <= F.lit(upto)), path)
+    schema = stores.with_month(tagged).schema
+    return stores.read_enriched(spark, path, schema)
