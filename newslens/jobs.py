@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import articles as articles_ops
+from newslens.operators import entities
 from newslens.operators import lexicon as lexicon_ops
 from newslens.operators import phrases as phrases_ops
 from newslens.operators import reports
@@ -272,3 +273,21 @@ def enriched_store_merge(spark: SparkSession, folder: str, chunks: int = 4) -> D
         stores.merge_enriched(batches.where(F.col("batch") <= F.lit(upto)), path)
     schema = stores.with_month(tagged).schema
     return stores.read_enriched(spark, path, schema)
+
+
+# --- entities ------------------------------------------------------------------
+
+def _gazetteer(spark: SparkSession, folder: str) -> entities.Gazetteer:
+    return entities.Gazetteer(read_table(spark, folder, "gazetteer"))
+
+
+def entity_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.entity_mentions(_articles(spark, folder), _gazetteer(spark, folder))
+
+
+def distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.distinct_persons(_articles(spark, folder), _gazetteer(spark, folder))
+
+
+def add_persons(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.add_persons(_articles(spark, folder), _gazetteer(spark, folder))
