@@ -16,7 +16,9 @@ from newslens.operators import lexicon as lexicon_ops
 from newslens.operators import phrases as phrases_ops
 from newslens.operators import reports
 from newslens.operators import tokens as tokens_ops
+from newslens.operators import topics
 from newslens.operators import vocabulary as vocabulary_ops
+from newslens.plans import enrich
 from newslens.operators.sampling import limit_articles, sample_articles
 from newslens.session import fresh_path, work_path
 from newslens.sources import archive, csv, stores
@@ -291,3 +293,67 @@ def distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_persons(spark: SparkSession, folder: str) -> DataFrame:
     return entities.add_persons(_articles(spark, folder), _gazetteer(spark, folder))
+
+
+# --- topic models ---------------------------------------------------------------
+
+def _mixtures(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "topic_mixtures")
+
+
+def dominant_topic(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.dominant_topics(_mixtures(spark, folder))
+
+
+def mixture_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.mixture_audit(_mixtures(spark, folder))
+
+
+def describe_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.describe_topics(_catalog(spark, folder))
+
+
+def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    toks = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+    return topics.topic_coherence(toks, _catalog(spark, folder))
+
+
+def fit_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the 30-topic model, store it with its vocabulary, return its topics."""
+    topic_fit = enrich.fit(_articles(spark, folder), _stop_words(spark, folder))
+    topic_fit.model.save(fresh_path(spark, "topic-model"))
+    return topic_fit.model.topics().select("topic_id", "terms", "weights")
+
+
+def topic_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    topic_fit = enrich.fit(_articles(spark, folder), _stop_words(spark, folder))
+    return topic_fit.model.mixtures(topic_fit.tokens)
+
+
+def add_topics(spark: SparkSession, folder: str) -> DataFrame:
+    articles = _articles(spark, folder)
+    return enrich.add_topics(articles, enrich.fit(articles, _stop_words(spark, folder)))
+
+
+def per_word_topics(spark: SparkSession, folder: str) -> DataFrame:
+    topic_fit = enrich.fit(_articles(spark, folder), _stop_words(spark, folder))
+    mixtures = topic_fit.model.mixtures(topic_fit.tokens)
+    return topics.per_word_topics(topic_fit.model, topic_fit.tokens, mixtures)
+
+
+def enrich_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_articles(_articles(spark, folder), _stop_words(spark, folder),
+                                  read_table(spark, folder, "gazetteer"),
+                                  fresh_path(spark, "enriched"))
+
+
+def text_to_top_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.text_to_top_topics(_articles(spark, folder), _stop_words(spark, folder))
+
+
+def score_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and store a model once, then score the articles from the stored model."""
+    articles, stop_words = _articles(spark, folder), _stop_words(spark, folder)
+    path = fresh_path(spark, "topic-model")
+    enrich.fit(articles, stop_words).model.save(path)
+    return enrich.score_new_articles(articles, stop_words, path)
