@@ -16,7 +16,7 @@ from newslens.operators import lexicon as lexicon_ops
 from newslens.operators import phrases as phrases_ops
 from newslens.operators import reports
 from newslens.operators import tokens as tokens_ops
-from newslens.operators import topics
+from newslens.operators import sketches, similarity, topics
 from newslens.operators import vocabulary as vocabulary_ops
 from newslens.plans import enrich
 from newslens.operators.sampling import limit_articles, sample_articles
@@ -357,3 +357,21 @@ def score_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "topic-model")
     enrich.fit(articles, stop_words).model.save(path)
     return enrich.score_new_articles(articles, stop_words, path)
+
+
+# --- approximate and related-article queries -------------------------------------
+
+def approx_distinct_people(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_people(_tagged(spark, folder))
+
+
+def approx_distinct_people_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_people_by_month(_tagged(spark, folder))
+
+
+def approx_top_people(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.frequent_people(_tagged(spark, folder), 0.01)
+
+
+def similar_articles(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_articles(_mixtures(spark, folder))
