@@ -14,7 +14,8 @@ ARTICLE_COLUMNS = ("crt", "title", "published_date", "authors", "description",
 def filter_section(articles: DataFrame, section: str = "business") -> DataFrame:
     """Rows whose section equals ``section`` ignoring case and outer white space."""
     wanted = section.strip().lower()
-    return articles.where(F.lower(F.trim(F.col("section"))) == F.lit(wanted))
+    trimmed = F.regexp_replace(F.col("section"), r"(?U)^\s+|\s+$", "")
+    return articles.where(F.lower(trimmed) == F.lit(wanted))
 
 
 def clean_articles(articles: DataFrame) -> DataFrame:
@@ -39,3 +40,35 @@ def register_dataset(articles: DataFrame, name: str = "dataset") -> DataFrame:
     articles.createOrReplaceTempView(name)
     return articles.sparkSession.sql(f"SELECT * FROM `{name}`")
 
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+FILTER_BUSINESS_SQL = r"""
+SELECT * FROM news_articles
+WHERE lower(regexp_replace(section, '^\s+|\s+$', '', 'g')) = 'business'
+"""
+
+LIMIT_ARTICLES_SQL = """
+SELECT * FROM news_articles ORDER BY crt LIMIT 10
+"""
+
+DEDUPE_ARTICLES_SQL = """
+SELECT link, crt, title, published_date, authors, description, section, content, copies
+FROM (SELECT *, row_number() OVER (PARTITION BY link ORDER BY crt) AS r,
+             count(*) OVER (PARTITION BY link) AS copies
+      FROM news_articles)
+WHERE r = 1
+"""
+
+CLEAN_CONTENT_SQL = """
+SELECT crt, replace(replace(content, chr(10), ' '), ',', '') AS content FROM news_articles
+"""
+
+SQL_VIEW_SQL = """
+SELECT * FROM news_articles
+"""
+
+NORMALIZE_TEXT_SQL = """
+SELECT crt, lower(regexp_replace(content, '[,.!?]', '', 'g')) AS text FROM news_articles
+"""

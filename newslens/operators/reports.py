@@ -213,3 +213,161 @@ def person_cooccurrence(tagged: DataFrame) -> DataFrame:
     return (pairs.groupBy(F.col("p.person_a").alias("person_a"),
                           F.col("p.person_b").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("articles")))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+def _names_sql(col: str) -> str:
+    """DuckDB: the names of a stored list text, quotes stripped."""
+    return ("list_transform(regexp_extract_all(" + col + ", '''[^'']*''|\"[^\"]*\"'), "
+            "lambda x: substr(x, 2, length(x) - 2))")
+
+
+_ISO = r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?"
+
+
+def _month_sql(col: str) -> str:
+    """DuckDB: UTC 'yyyy-MM' of an ISO date or date-time text, else null."""
+    def part(i: int) -> str:
+        return f"regexp_extract({col}, '^{_ISO}$', {i})"
+    canonical = (f"{part(1)} || 'T' || coalesce(nullif({part(2)}, ''), '00:00') || ':' || "
+                 f"coalesce(nullif({part(3)}, ''), '00') || "
+                 f"CASE WHEN {part(4)} IN ('', 'Z') THEN '+00:00' ELSE {part(4)} END")
+    return (f"CASE WHEN regexp_full_match({col}, '{_ISO}') THEN "
+            f"strftime(try_cast({canonical} AS TIMESTAMPTZ) AT TIME ZONE 'UTC', '%Y-%m') END")
+
+
+_NAMES = _names_sql("persons")
+_MONTH = _month_sql("published_date")
+
+COUNT_BY_TOPIC_SQL = """
+SELECT topic, count(*) AS appearance_number FROM tagged_articles GROUP BY topic
+"""
+
+COUNT_BY_PERSON_SQL = f"""
+SELECT name, count(*) AS appearance_number
+FROM (SELECT unnest(list_distinct({_NAMES})) AS name FROM tagged_articles)
+GROUP BY name
+"""
+
+COUNT_BY_PERSON_TOPIC_SQL = f"""
+SELECT name, topic, count(*) AS appearance_number
+FROM (SELECT topic, unnest(list_distinct({_NAMES})) AS name FROM tagged_articles)
+GROUP BY name, topic
+"""
+
+COUNT_BY_MONTH_TOPIC_SQL = f"""
+SELECT month, topic, count(crt) AS appearance_number
+FROM (SELECT {_MONTH} AS month, topic, crt FROM tagged_articles)
+GROUP BY month, topic
+"""
+
+TOP_TOPICS_SQL = f"""
+WITH c AS ({COUNT_BY_TOPIC_SQL})
+SELECT c.topic AS id_of_the_topic, c.appearance_number, t.label, t.terms, t.weights
+FROM c JOIN topic_catalog t ON c.topic = t.topic_id
+ORDER BY appearance_number DESC, id_of_the_topic LIMIT 10
+"""
+
+TOP_PEOPLE_SQL = f"""
+WITH c AS ({COUNT_BY_PERSON_SQL})
+SELECT name, appearance_number FROM c ORDER BY appearance_number DESC, name LIMIT 10
+"""
+
+TOP_PERSON_TOPICS_SQL = f"""
+WITH c AS ({COUNT_BY_PERSON_TOPIC_SQL})
+SELECT name, appearance_number, label, terms, weights FROM (
+  SELECT c.name, c.appearance_number, t.topic_id, t.label, t.terms, t.weights
+  FROM c JOIN topic_catalog t ON c.topic = t.topic_id
+  ORDER BY c.appearance_number DESC, c.name, t.topic_id LIMIT 10)
+"""
+
+TOPIC_TIMELINE_SQL = f"""
+WITH c AS ({COUNT_BY_MONTH_TOPIC_SQL})
+SELECT c.month AS published_date, c.appearance_number, t.topic_id, t.label, t.terms, t.weights
+FROM c JOIN topic_catalog t ON c.topic = t.topic_id
+ORDER BY t.topic_id, published_date NULLS FIRST LIMIT 500
+"""
+
+UNLABELED_TOPIC_ARTICLES_SQL = """
+SELECT crt, topic, CASE WHEN topic IS NULL THEN 'null_topic' ELSE 'unknown_topic' END AS reason
+FROM tagged_articles
+WHERE topic IS NULL
+   OR topic NOT IN (SELECT topic_id FROM topic_catalog WHERE topic_id IS NOT NULL)
+"""
+
+TOP_PEOPLE_PER_TOPIC_SQL = f"""
+WITH c AS ({COUNT_BY_PERSON_TOPIC_SQL}),
+l AS (SELECT t.topic_id, c.name, c.appearance_number
+      FROM c JOIN topic_catalog t ON c.topic = t.topic_id)
+SELECT topic_id, rank, name, appearance_number FROM (
+  SELECT topic_id, name, appearance_number,
+         CAST(row_number() OVER (PARTITION BY topic_id
+                                 ORDER BY appearance_number DESC, name) AS INTEGER) AS rank
+  FROM l)
+WHERE rank <= 10
+"""
+
+EXPLODE_PERSONS_SQL = f"""
+SELECT crt, unnest(list_distinct({_NAMES})) AS name, topic FROM tagged_articles
+"""
+
+PARSE_NAME_LIST_SQL = f"""
+SELECT crt, {_NAMES} AS persons_list FROM tagged_articles
+"""
+
+MONTH_BUCKET_SQL = f"""
+SELECT crt, {_MONTH} AS month FROM tagged_articles
+"""
+
+PERSON_MONTHLY_TIMELINE_SQL = f"""
+SELECT name, month, count(*) AS appearance_number
+FROM (SELECT {_MONTH} AS month, unnest(list_distinct({_NAMES})) AS name FROM tagged_articles)
+GROUP BY name, month
+"""
+
+TOPIC_SHARE_BY_MONTH_SQL = f"""
+WITH c AS ({COUNT_BY_MONTH_TOPIC_SQL}),
+l AS (SELECT c.month, t.topic_id, c.appearance_number
+      FROM c JOIN topic_catalog t ON c.topic = t.topic_id)
+SELECT month, topic_id, appearance_number,
+       CAST(sum(appearance_number) OVER (PARTITION BY month) AS BIGINT) AS month_total,
+       appearance_number / sum(appearance_number) OVER (PARTITION BY month) AS share
+FROM l
+"""
+
+SECTION_TOPIC_COUNTS_SQL = """
+SELECT a.section, t.topic_id, count(*) AS appearance_number
+FROM tagged_articles a JOIN topic_catalog t ON a.topic = t.topic_id
+GROUP BY a.section, t.topic_id
+"""
+
+PERSON_COOCCURRENCE_SQL = f"""
+WITH n AS (SELECT list_sort(list_distinct({_NAMES})) AS names FROM tagged_articles),
+i AS (SELECT names, unnest(range(1, len(names) + 1)) AS i FROM n WHERE len(names) >= 2),
+p AS (SELECT names[i] AS person_a, unnest(list_slice(names, i + 1, len(names))) AS person_b
+      FROM i)
+SELECT person_a, person_b, count(*) AS articles FROM p GROUP BY person_a, person_b
+"""
+
+TOPIC_MONTH_CHANGE_SQL = f"""
+WITH c AS (
+  SELECT a.month, t.topic_id, count(a.crt) AS n
+  FROM (SELECT {_MONTH} AS month, topic, crt FROM tagged_articles) a
+  JOIN topic_catalog t ON a.topic = t.topic_id
+  WHERE a.month IS NOT NULL GROUP BY a.month, t.topic_id),
+span AS (SELECT min(month) AS lo, max(month) AS hi FROM c),
+months AS (
+  SELECT strftime(unnest(generate_series(strptime(lo || '-01', '%Y-%m-%d'),
+                                         strptime(hi || '-01', '%Y-%m-%d'),
+                                         INTERVAL 1 MONTH)), '%Y-%m') AS month
+  FROM span WHERE lo IS NOT NULL),
+grid AS (SELECT DISTINCT t.topic_id, m.month
+         FROM topic_catalog t, months m WHERE t.topic_id IS NOT NULL),
+f AS (SELECT g.topic_id, g.month, coalesce(c.n, 0) AS articles
+      FROM grid g LEFT JOIN c ON g.topic_id = c.topic_id AND g.month = c.month)
+SELECT topic_id, month, articles,
+       lag(articles) OVER (PARTITION BY topic_id ORDER BY month) AS previous,
+       articles - lag(articles) OVER (PARTITION BY topic_id ORDER BY month) AS change
+FROM f
+"""

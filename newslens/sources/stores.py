@@ -82,7 +82,13 @@ def merge_enriched(batch: DataFrame, path: str, key: str = "crt",
         touched = incoming.select(MONTH).union(replaced_months).distinct()
         kept = (stored.join(touched, stored[MONTH].eqNullSafe(touched[MONTH]), "left_semi")
                 .join(keys.select(key), key, "left_anti"))
-        merged = kept.select(*columns).unionByName(incoming.select(*columns))
+        # one placeholder row (null key) per touched month, so a month that
+        # only loses rows is still rewritten; readers drop null keys
+        placeholders = touched.select(*[F.lit(None).cast(incoming.schema[c].dataType).alias(c)
+                                        for c in columns if c != MONTH], MONTH)
+        merged = (kept.where(F.col(key).isNotNull()).select(*columns)
+                  .unionByName(incoming.select(*columns))
+                  .unionByName(placeholders.select(*columns)))
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
     else:
@@ -95,5 +101,7 @@ def merge_enriched(batch: DataFrame, path: str, key: str = "crt",
     return len(ids)
 
 
-def read_enriched(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return _read_store(spark, path, schema)
+def read_enriched(spark: SparkSession, path: str, schema: T.StructType,
+                  key: str = "crt") -> DataFrame:
+    """Read a merged store (placeholder rows without a key are left out)."""
+    return _read_store(spark, path, schema).where(F.col(key).isNotNull())
