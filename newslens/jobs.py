@@ -19,6 +19,7 @@ from newslens.operators import tokens as tokens_ops
 from newslens.operators import sketches, similarity, topics
 from newslens.operators import vocabulary as vocabulary_ops
 from newslens.plans import enrich
+from newslens.operators.parallel import spread
 from newslens.operators.sampling import limit_articles, sample_articles
 from newslens.session import fresh_path, work_path
 from newslens.sources import archive, csv, stores
@@ -131,7 +132,7 @@ def limit_news_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _articles(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "news_articles")
+    return spread(read_table(spark, folder, "news_articles"), "crt")
 
 
 def _stop_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +222,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 # --- archive, CSV and stores ------------------------------------------------
 
 def _day_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "day_files")
+    return spread(read_table(spark, folder, "day_files"), "file_path")
 
 
 def flatten_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +299,7 @@ def add_persons(spark: SparkSession, folder: str) -> DataFrame:
 # --- topic models ---------------------------------------------------------------
 
 def _mixtures(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "topic_mixtures")
+    return spread(read_table(spark, folder, "topic_mixtures"), "crt")
 
 
 def dominant_topic(spark: SparkSession, folder: str) -> DataFrame:
