@@ -18,7 +18,7 @@ from newslens.operators import reports
 from newslens.operators import tokens as tokens_ops
 from newslens.operators import sketches, similarity, topics
 from newslens.operators import vocabulary as vocabulary_ops
-from newslens.plans import enrich
+from newslens.plans import enrich, suite
 from newslens.operators.parallel import spread
 from newslens.operators.sampling import limit_articles, sample_articles
 from newslens.session import fresh_path, work_path
@@ -376,3 +376,9 @@ def approx_top_people(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_articles(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_articles(_mixtures(spark, folder))
+
+
+def news_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return suite.news_report_suite(_day_files(spark, folder), _stop_words(spark, folder),
+                                   read_table(spark, folder, "gazetteer"),
+                                   fresh_path(spark, "report-suite"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newslens.functions.dates import utc_month
 from newslens.functions.names import distinct_names, parse_name_list
@@ -20,6 +21,13 @@ from newslens.operators.sampling import DEFAULT_SEED, sample_articles
 CATALOG_COLUMNS = ("label", "terms", "weights")
 
 
+def _person_names(tagged: DataFrame):
+    """Each name once per article, from stored list text or a real array."""
+    if isinstance(tagged.schema["persons"].dataType, T.ArrayType):
+        return F.array_distinct(F.col("persons"))
+    return distinct_names(F.col("persons"))
+
+
 def _maybe_sample(tagged: DataFrame, fraction: float | None, seed: int) -> DataFrame:
     return tagged if fraction is None else sample_articles(tagged, fraction, seed)
 
@@ -31,8 +39,7 @@ def parse_persons(tagged: DataFrame) -> DataFrame:
 
 def explode_persons(tagged: DataFrame) -> DataFrame:
     """One row per article and distinct name, with the article's topic."""
-    return tagged.select(
-        "crt", F.explode(distinct_names(F.col("persons"))).alias("name"), "topic")
+    return tagged.select("crt", F.explode(_person_names(tagged)).alias("name"), "topic")
 
 
 def month_bucket(tagged: DataFrame) -> DataFrame:
