@@ -24,11 +24,14 @@ def _read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def write_enriched(df: DataFrame, path: str, date_col: str = "published_date") -> DataFrame:
     """Write articles partitioned by month (rerun replaces) and read them back.
 
-    Rows are clustered by month before the write so each task writes few
-    partition folders; unreadable dates go to the null-month partition.
+    Rows are range-partitioned by (month, crt) before the write: each task
+    writes one or two month folders, and a month holding a large share of
+    the rows is split over many tasks instead of landing on one. Unreadable
+    dates go to the null-month partition.
     """
     dated = with_month(df, date_col)
-    (dated.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path))
+    (dated.repartitionByRange(MONTH, "crt").write.mode("overwrite").partitionBy(MONTH)
+     .parquet(path))
     return _read_store(df.sparkSession, path, dated.schema)
 
 
@@ -93,7 +96,7 @@ def merge_enriched(batch: DataFrame, path: str, key: str = "crt",
         merged = merged.checkpoint(eager=True)
     else:
         merged = incoming
-    (merged.repartition(MONTH).write.mode("overwrite")
+    (merged.repartitionByRange(MONTH, key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
     (spark.createDataFrame([(i,) for i in ids], T.StructType(
         [T.StructField("batch", batch.schema[batch_col].dataType)]))
