@@ -121,6 +121,10 @@ def topic_month_change(spark: SparkSession, folder: str) -> DataFrame:
     return reports.topic_month_change(_tagged(spark, folder), _catalog(spark, folder))
 
 
+def person_topic_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.person_topic_affinity(_tagged(spark, folder), _catalog(spark, folder))
+
+
 def person_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.person_cooccurrence(_tagged(spark, folder))
 

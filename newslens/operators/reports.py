@@ -222,6 +222,56 @@ def person_cooccurrence(tagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("articles")))
 
 
+AFFINITY_MIN_ARTICLES = 10
+AFFINITY_MIN_PAIR_ARTICLES = 3
+
+
+def person_topic_affinity(tagged: DataFrame, catalog: DataFrame,
+                          min_articles: int = AFFINITY_MIN_ARTICLES,
+                          min_pair_articles: int = AFFINITY_MIN_PAIR_ARTICLES) -> DataFrame:
+    """Each person's most over-represented catalog topic.
+
+    A person named in ``person_articles`` articles with a catalog topic, of
+    which ``pair_articles`` carry topic t, has share = pair / person; the
+    topic's share of all articles with a catalog topic is ``topic_share``.
+    lift = share / topic_share, and z_score is the binomial standard score
+    (pair - person * topic_share) / sqrt(person * topic_share * (1 - topic_share)).
+    One row per person with at least ``min_articles`` articles: among topics
+    sharing at least ``min_pair_articles`` of them (so one stray article in a
+    rare topic does not count), the topic with the highest z_score (then more
+    shared articles, then the smaller id), kept only when its share is above
+    the topic's overall share.
+
+    Everything is computed from the (person, topic) and topic counts, which
+    are aggregated map-side; the per-person window sees at most one row per
+    catalog topic, however many articles name the person.
+    """
+    ids = catalog.select("topic_id", "label")
+    topic_counts = count_by_topic(tagged)
+    totals = (topic_counts.join(ids, topic_counts.topic == F.col("topic_id"), "inner")
+              .select("topic_id", "label", F.col("appearance_number").alias("topic_articles")))
+    totals = totals.withColumn(
+        "topic_share", F.col("topic_articles") / F.sum("topic_articles").over(Window.partitionBy()))
+    pair_counts = count_by_person_topic(tagged)
+    pairs = (pair_counts.join(ids.select("topic_id"), pair_counts.topic == F.col("topic_id"),
+                              "inner")
+             .select("name", "topic_id", F.col("appearance_number").alias("pair_articles")))
+    people = (pairs.withColumn("person_articles",
+                               F.sum("pair_articles").over(Window.partitionBy("name")))
+              .where(F.col("person_articles") >= min_articles))
+    n, k, p = F.col("person_articles"), F.col("pair_articles"), F.col("topic_share")
+    scored = people.where(F.col("pair_articles") >= min_pair_articles).join(
+        totals, "topic_id").select(
+        "name", "topic_id", "label", "person_articles", "pair_articles",
+        (k / n).alias("share"), "topic_share", (k / n / p).alias("lift"),
+        F.when(p < 1, (k - n * p) / F.sqrt(n * p * (1 - p))).alias("z_score"))
+    best = Window.partitionBy("name").orderBy(F.desc_nulls_last("z_score"),
+                                              F.desc("pair_articles"), F.asc("topic_id"))
+    return (scored.withColumn("_r", F.row_number().over(best))
+            .where((F.col("_r") == 1) & (F.col("share") > F.col("topic_share")))
+            .drop("_r"))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ---
 
 def _names_sql(col: str) -> str:
@@ -378,3 +428,30 @@ SELECT topic_id, month, articles,
        articles - lag(articles) OVER (PARTITION BY topic_id ORDER BY month) AS change
 FROM f
 """
+
+PERSON_TOPIC_AFFINITY_SQL = f"""
+WITH pairs AS (
+  SELECT c.name, t.topic_id, c.appearance_number AS pair_articles
+  FROM ({COUNT_BY_PERSON_TOPIC_SQL}) c JOIN topic_catalog t ON c.topic = t.topic_id),
+totals AS (
+  SELECT t.topic_id, t.label, c.appearance_number AS topic_articles,
+         c.appearance_number / sum(c.appearance_number) OVER () AS topic_share
+  FROM ({COUNT_BY_TOPIC_SQL}) c JOIN topic_catalog t ON c.topic = t.topic_id),
+people AS (
+  SELECT *, sum(pair_articles) OVER (PARTITION BY name) AS person_articles FROM pairs),
+scored AS (
+  SELECT p.name, p.topic_id, t.label, p.person_articles, p.pair_articles,
+         p.pair_articles / p.person_articles AS share, t.topic_share,
+         p.pair_articles / p.person_articles / t.topic_share AS lift,
+         CASE WHEN t.topic_share < 1
+              THEN (p.pair_articles - p.person_articles * t.topic_share)
+                   / sqrt(p.person_articles * t.topic_share * (1 - t.topic_share)) END AS z_score
+  FROM people p JOIN totals t ON p.topic_id = t.topic_id
+  WHERE p.person_articles >= 10 AND p.pair_articles >= 3)
+SELECT name, topic_id, label, person_articles, pair_articles, share, topic_share, lift, z_score
+FROM (SELECT *, row_number() OVER (PARTITION BY name
+                                   ORDER BY z_score DESC NULLS LAST, pair_articles DESC,
+                                            topic_id) AS r
+      FROM scored)
+WHERE r = 1 AND share > topic_share
+"""

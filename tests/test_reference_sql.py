@@ -28,6 +28,7 @@ CASES = {
     "topic_share_by_month": (jobs.topic_share_by_month, reports.TOPIC_SHARE_BY_MONTH_SQL),
     "section_topic_counts": (jobs.section_topic_counts, reports.SECTION_TOPIC_COUNTS_SQL),
     "person_cooccurrence": (jobs.person_cooccurrence, reports.PERSON_COOCCURRENCE_SQL),
+    "person_topic_affinity": (jobs.person_topic_affinity, reports.PERSON_TOPIC_AFFINITY_SQL),
     "topic_month_change": (jobs.topic_month_change, reports.TOPIC_MONTH_CHANGE_SQL),
     "filter_articles": (jobs.filter_business_articles, articles.FILTER_BUSINESS_SQL),
     "limit_articles": (jobs.limit_news_articles, articles.LIMIT_ARTICLES_SQL),
