@@ -6,14 +6,20 @@ of several random bit orders all rows are ranked by their permuted signature
 (a distributed range sort, not a one-task window) and cut into blocks of
 consecutive ranks. Rows are compared with the rows of their own and the next
 block only, so the work per row is fixed and a heap of identical mixtures
-is spread over many blocks instead of forming one hot group. Every reported
-similarity is the exact cosine of its pair.
+is spread over many blocks instead of forming one hot group. Each row carries
+its unit-length mixture into the blocks, so a candidate pair is scored where
+the block join forms it; only (article, neighbour, similarity) rows are
+shuffled afterwards, and repeats of a pair from several orders collapse
+map-side. Every reported similarity is the cosine of its pair.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.mixtures import N_TOPICS, mixture_fault
@@ -30,6 +36,12 @@ def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
 
 
+def _dot_unrolled(a: Column, b: Column, dims: int) -> Column:
+    """Dot product of two arrays of known length as one compiled sum, with
+    no per-row array or lambda; used on the many candidate pairs."""
+    return functools.reduce(operator.add, [a[i] * b[i] for i in range(dims)])
+
+
 def similar_articles(mixtures: DataFrame, k: int = NEIGHBOURS, bits: int = BITS,
                      orders: int = ORDERS, block: int = BLOCK, seed: int = SEED,
                      dims: int = N_TOPICS) -> DataFrame:
@@ -38,33 +50,29 @@ def similar_articles(mixtures: DataFrame, k: int = NEIGHBOURS, bits: int = BITS,
     planes = rng.standard_normal((bits, dims))
     perms = [rng.permutation(bits) for _ in range(orders)]
 
-    valid = mixtures.where(mixture_fault(F.col("mixture")).isNull()).select("crt", "mixture")
-    signed = valid.select("crt", "mixture", F.array(*[
-        F.when(_dot(F.col("mixture"), F.array(*[F.lit(float(v)) for v in plane])) >= 0, 1)
-        .otherwise(0) for plane in planes]).alias("sig"))
-
-    def key(perm):
-        return sum((F.col("sig")[int(b)].cast("long") * F.lit(1 << (bits - 1 - i)))
-                   for i, b in enumerate(perm))
-
-    keyed = signed.select("crt", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("order"), key(perm).alias("key"))
-        for p, perm in enumerate(perms)])).alias("o"))
-    ranked = number_rows(keyed.select("crt", F.col("o.order").alias("order"),
-                                      F.col("o.key").alias("key")),
-                         [F.col("order"), F.col("key"), F.col("crt")], "r")
-    blocks = ranked.select("crt", (F.col("r") / F.lit(block)).cast("long").alias("b"))
-    left = blocks.select(F.col("crt").alias("a"), "b")
-    right = blocks.select(F.col("crt").alias("c"),
+    valid = mixtures.where(mixture_fault(F.col("mixture")).isNull())
+    norm = F.sqrt(_dot(F.col("mixture"), F.col("mixture")))
+    # the planes and bit orders are constant arrays, so the per-row work is two
+    # small loops instead of one expression per plane and bit
+    plane_rows = F.array(*[F.array(*[F.lit(float(v)) for v in plane]) for plane in planes])
+    order_rows = F.array(*[F.array(*[F.lit(int(b)) for b in perm]) for perm in perms])
+    signed = valid.select(
+        "crt", F.transform("mixture", lambda x: x / norm).alias("u"),
+        F.transform(plane_rows, lambda plane: F.when(_dot(F.col("mixture"), plane) >= 0, 1)
+                    .otherwise(0)).alias("bits"))
+    # key of one order: its bits read as a binary number, first bit highest
+    keys = F.transform(order_rows, lambda perm: F.aggregate(
+        perm, F.lit(0).cast("long"), lambda acc, b: acc * 2 + F.col("bits")[b].cast("long")))
+    keyed = signed.select("crt", "u", F.posexplode(keys).alias("order", "key"))
+    ranked = number_rows(keyed, [F.col("order"), F.col("key"), F.col("crt")], "r")
+    blocks = ranked.select("crt", "u", (F.col("r") / F.lit(block)).cast("long").alias("b"))
+    left = blocks.select(F.col("crt").alias("a"), F.col("u").alias("ua"), "b")
+    right = blocks.select(F.col("crt").alias("c"), F.col("u").alias("uc"),
                           F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("b"))
-    pairs = (left.join(right, "b").where(F.col("a") != F.col("c"))
-             .select("a", "c").distinct())
-    vec = valid.select(F.col("crt"), F.col("mixture"))
-    scored = (pairs.join(vec.withColumnRenamed("crt", "a").withColumnRenamed("mixture", "ma"), "a")
-              .join(vec.withColumnRenamed("crt", "c").withColumnRenamed("mixture", "mc"), "c")
-              .select("a", "c", (_dot(F.col("ma"), F.col("mc"))
-                                 / F.sqrt(_dot(F.col("ma"), F.col("ma")))
-                                 / F.sqrt(_dot(F.col("mc"), F.col("mc")))).alias("similarity")))
+    scored = (left.join(right, "b").where(F.col("a") != F.col("c"))
+              .select("a", "c", _dot_unrolled(F.col("ua"), F.col("uc"), dims)
+                      .alias("similarity"))
+              .groupBy("a", "c").agg(F.max("similarity").alias("similarity")))
     order = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("c"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("a").alias("crt"), F.col("rank").cast("int").alias("rank"),
