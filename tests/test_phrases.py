@@ -70,7 +70,8 @@ def test_scores_and_merges_match_brute_force(spark, data_root):
 def test_two_rounds_match_brute_force(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = {r.crt: r.tokens for r in jobs.tokenize(spark, folder).collect()}
-    first = {c: _python_merge(d, set(_python_scores(list(docs.values())))) for c, d in docs.items()}
+    accepted = set(_python_scores(list(docs.values())))
+    first = {c: _python_merge(d, accepted) for c, d in docs.items()}
     second = set(_python_scores(list(first.values())))
     want = {c: _python_merge(d, second) for c, d in first.items()}
     got = {r.crt: r.tokens for r in jobs.merge_trigrams(spark, folder).collect()}
