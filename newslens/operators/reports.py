@@ -212,11 +212,14 @@ def person_cooccurrence(tagged: DataFrame) -> DataFrame:
     result itself); partial aggregation merges them before the shuffle.
     """
     names = tagged.select(F.array_sort(distinct_names(F.col("persons"))).alias("names"))
-    pairs = names.where(F.size("names") >= 2).select(
+    # the two-name condition sits inside the expression: a filter on names
+    # would be pushed below the projection and parse every list twice
+    pairs = names.select(
         F.explode(F.expr(
+            "CASE WHEN size(names) >= 2 THEN "
             "flatten(transform(sequence(0, size(names) - 2), i -> "
             "transform(slice(names, i + 2, size(names)), b -> "
-            "named_struct('person_a', names[i], 'person_b', b))))")).alias("p"))
+            "named_struct('person_a', names[i], 'person_b', b)))) END")).alias("p"))
     return (pairs.groupBy(F.col("p.person_a").alias("person_a"),
                           F.col("p.person_b").alias("person_b"))
             .agg(F.count(F.lit(1)).alias("articles")))
