@@ -192,7 +192,7 @@ def build_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def bag_of_words(spark: SparkSession, folder: str) -> DataFrame:
     tokens = tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder),
-                                       persist=True)
+                                       materialize=True)
     return vocabulary_ops.bag_of_words(tokens, vocabulary_ops.build_vocabulary(tokens))
 
 

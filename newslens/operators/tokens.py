@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions import text as T
+from newslens.session import ensure_checkpoint_dir
 
 # Lookup lists inlined into expressions (stop words) must stay small.
 MAX_INLINE_WORDS = 100_000
@@ -38,16 +38,19 @@ def remove_stopwords(articles: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def prepare_tokens(articles: DataFrame, stop_words: DataFrame,
-                   persist: bool = False) -> DataFrame:
+                   materialize: bool = False) -> DataFrame:
     """Topic-model tokens per article with content: normalise, tokenise, drop
-    stop words. With ``persist`` the table is kept for the passes of
-    vocabulary building and model fitting."""
+    stop words. With ``materialize`` the table is written once to the shared
+    folder (an eager checkpoint) and read back by the passes of vocabulary
+    building, model fitting and scoring: it survives the loss of executors
+    and holds no executor memory once the job is done."""
     stop = collect_words(stop_words)
     tokens = (articles.where(F.col("content").isNotNull())
               .select("crt", T.drop_words(T.tokenize(F.col("content")), stop).alias("tokens"))
               .withColumn("n_tokens", F.size("tokens")))
-    if persist:
-        tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
+    if materialize:
+        ensure_checkpoint_dir(tokens.sparkSession)
+        tokens = tokens.checkpoint(eager=True)
     return tokens
 
 

@@ -1,6 +1,6 @@
 """Enrichment: tag every article with its dominant topic and the people it names.
 
-prepare tokens (persisted) → vocabulary → bag-of-words vectors → LDA fit →
+prepare tokens (checkpointed once) → vocabulary → bag-of-words vectors → LDA fit →
 mixtures → dominant topic; persons come from the gazetteer row by row. The
 model, its vocabulary, the topic table and the enriched articles are stored
 together, because topic ids only mean something within one fit.
@@ -24,15 +24,12 @@ class TopicFit:
     vocabulary: DataFrame
     model: topics.TopicModel
 
-    def release(self) -> None:
-        self.tokens.unpersist()
-
 
 def fit(articles: DataFrame, stop_words: DataFrame, k: int = topics.K,
         max_terms: int = vocabulary.DEFAULT_MAX_TERMS, seed: int = topics.SEED,
         passes: float = topics.PASSES, subsampling_rate: float = 1.0) -> TopicFit:
     """Prepare tokens once and fit the topic model on all articles."""
-    toks = tokens.prepare_tokens(articles, stop_words, persist=True)
+    toks = tokens.prepare_tokens(articles, stop_words, materialize=True)
     vocab = vocabulary.build_vocabulary(toks, max_terms)
     model = topics.fit_topic_model(toks, vocab, k=k, seed=seed, passes=passes,
                                    subsampling_rate=subsampling_rate)
@@ -64,7 +61,6 @@ def enrich_articles(articles: DataFrame, stop_words: DataFrame, gazetteer: DataF
     topic_fit.model.save(store)
     stores.write_topics(topic_table(topic_fit), f"{store}/topics")
     stored = stores.write_enriched(enriched, f"{store}/articles")
-    topic_fit.release()
     return stored.drop(stores.MONTH)
 
 
