@@ -21,7 +21,7 @@ from newslens.operators import vocabulary as vocabulary_ops
 from newslens.plans import enrich, suite
 from newslens.operators.parallel import spread
 from newslens.operators.sampling import limit_articles, sample_articles
-from newslens.session import fresh_path, work_path
+from newslens.session import ensure_checkpoint_dir, fresh_path, work_path
 from newslens.sources import archive, csv, stores
 from newslens.sources.tables import read_table
 
@@ -200,14 +200,20 @@ def score_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases_ops.score_phrases(tokens_ops.tokenize_articles(_articles(spark, folder)))
 
 
+def _materialized_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenised articles written once to the shared folder: scoring and
+    merging read them several times, and tokenising is the costly step."""
+    ensure_checkpoint_dir(spark)
+    return tokens_ops.tokenize_articles(_articles(spark, folder)).checkpoint(eager=True)
+
+
 def merge_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    tokens = tokens_ops.tokenize_articles(_articles(spark, folder))
+    tokens = _materialized_tokens(spark, folder)
     return phrases_ops.merge_phrases(tokens, phrases_ops.score_phrases(tokens))
 
 
 def merge_trigrams(spark: SparkSession, folder: str) -> DataFrame:
-    tokens = tokens_ops.tokenize_articles(_articles(spark, folder))
-    return phrases_ops.merge_rounds(tokens, rounds=2)
+    return phrases_ops.merge_rounds(_materialized_tokens(spark, folder), rounds=2)
 
 
 def filter_content_words(spark: SparkSession, folder: str) -> DataFrame:
