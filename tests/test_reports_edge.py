@@ -95,3 +95,20 @@ def test_people_sketches(tagged):
                 sketches.approx_distinct_people_by_month(tagged).collect()}
     assert by_month == {"2021-01": 2.0, "2021-02": 3.0, "2021-03": 0.0, None: 0.0}
     assert _rows(sketches.frequent_people(tagged, 0.4)) == [("Ann Lee", 4)]
+
+
+def test_person_topic_affinity_by_hand(tagged, catalog):
+    # catalog-topic articles: topic 0 holds crt 0, 1, 3 and topic 1 holds crt 2, 4, 6;
+    # crt 5 (topic 9) and crt 7 (null topic) do not count
+    got = reports.person_topic_affinity(tagged, catalog, min_articles=2,
+                                        min_pair_articles=1).collect()
+    assert len(got) == 1
+    row = got[0]
+    assert (row.name, row.topic_id, row.label) == ("Ann Lee", 0, "topic_0")
+    assert (row.person_articles, row.pair_articles) == (3, 2)
+    assert row.share == pytest.approx(2 / 3) and row.topic_share == pytest.approx(0.5)
+    assert row.lift == pytest.approx(4 / 3)
+    assert row.z_score == pytest.approx(0.5 / (0.75 ** 0.5))
+    # Bo Wu ties at his overall share (one article in each topic) and is left out;
+    # Pat O'Neil has a single article
+    assert reports.person_topic_affinity(tagged, catalog).count() == 0
