@@ -5,17 +5,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.llm import mixing, quality, token_files, token_lengths
 from newslens.llm.decontaminate import find_contamination
+from newslens.llm.language_id import fit_languages, identify_languages
 from newslens.llm.near_duplicates import near_duplicate_groups
 from newslens.llm.staging import Staged
+from newslens.llm.suffix_tree import score_documents
 from newslens.session import fresh_path
 from newslens.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def _byte_bpe() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -62,3 +69,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda s, x: s + x["end"] - x["first"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a suffix tree finds each document; a tenth of them is held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (_fold(10) == 0).alias("held_out"))
+    return score_documents(docs, "held_out")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
+    model = fit_languages(docs.filter(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model)
