@@ -12,6 +12,7 @@ from newslens.llm import mixing, quality, token_files, token_lengths
 from newslens.llm.decontaminate import find_contamination
 from newslens.llm.language_id import fit_languages, identify_languages
 from newslens.llm.near_duplicates import near_duplicate_groups
+from newslens.llm.personal_data import KINDS, describe, find_personal_data
 from newslens.llm.staging import Staged
 from newslens.llm.suffix_tree import score_documents
 from newslens.session import fresh_path
@@ -82,3 +83,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
     model = fit_languages(docs.filter(~F.col("held_out")))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("base", lambda x: x["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in range(4)]
+    return found.select("doc_id", *(n.cast("long").alias(f"n_{name}") for n, name in zip(counts, KINDS)), F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
