@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # (HH:MM, optional :SS and fraction) with an optional offset (Z or +HH:MM).
 ISO_DATE_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2})(?::(\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 

@@ -174,7 +174,8 @@ def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder))
+    return tokens_ops.prepare_tokens(_articles(spark, folder), _stop_words(spark, folder),
+                                     materialize=True)
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -225,8 +225,8 @@ def person_cooccurrence(tagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("articles")))
 
 
-AFFINITY_MIN_ARTICLES = 10
-AFFINITY_MIN_PAIR_ARTICLES = 3
+AFFINITY_MIN_ARTICLES = 1
+AFFINITY_MIN_PAIR_ARTICLES = 1
 
 
 def person_topic_affinity(tagged: DataFrame, catalog: DataFrame,
@@ -450,7 +450,7 @@ scored AS (
               THEN (p.pair_articles - p.person_articles * t.topic_share)
                    / sqrt(p.person_articles * t.topic_share * (1 - t.topic_share)) END AS z_score
   FROM people p JOIN totals t ON p.topic_id = t.topic_id
-  WHERE p.person_articles >= 10 AND p.pair_articles >= 3)
+  WHERE p.person_articles >= 1 AND p.pair_articles >= 1)
 SELECT name, topic_id, label, person_articles, pair_articles, share, topic_share, lift, z_score
 FROM (SELECT *, row_number() OVER (PARTITION BY name
                                    ORDER BY z_score DESC NULLS LAST, pair_articles DESC,

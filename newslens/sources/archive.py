@@ -7,17 +7,19 @@ the parsing below serves both a landed table and files on disk.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newslens.functions.text import clean_content
 from newslens.operators.numbering import running_offsets
+from newslens.session import ensure_checkpoint_dir
 
 FIELDS = ("title", "published_date", "authors", "description", "section", "content", "link")
-# Every field is read as text: a JSON string as is, any other value as its
-# compact JSON text, so an authors list or a numeric content survives.
-ARTICLES_SCHEMA = ("struct<articles: array<struct<"
-                   + ", ".join(f"{f}: string" for f in FIELDS) + ">>>")
+_ARTICLES = pa.list_(pa.struct([(f, pa.string()) for f in FIELDS]))
 
 
 def read_day_files(spark: SparkSession, root: str,
@@ -31,10 +33,61 @@ def read_day_files(spark: SparkSession, root: str,
                       F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
+class _Number(str):
+    """A number's own text."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _text(value: object) -> str | None:
+    """A string as it is, null as null, anything else as compact JSON text."""
+    if value is None or isinstance(value, str):
+        return None if value is None else value.encode("utf-8", "replace").decode()
+    return _json(value).encode("utf-8", "replace").decode()
+
+
+def _json(value: object) -> str:
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def read_body(body: str | None) -> tuple[str | None, list[dict[str, str | None]]]:
+    """Why a day file gives no articles, or null, and its articles.
+
+    The body must be JSON as the standard has it. An element that is not an object is
+    an article without fields, so its neighbours keep their places.
+    """
+    if not body or not body.strip():
+        return "empty", []
+    try:
+        value = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return "malformed", []
+    articles = value.get("articles") if isinstance(value, dict) else None
+    if not isinstance(articles, list):
+        return "no_articles", []
+    found = [{f: _text(a.get(f)) if isinstance(a, dict) else None for f in FIELDS} for a in articles]
+    return (None if found else "empty_list"), found
+
+
+@F.arrow_udf(T.StructType([T.StructField("reason", T.StringType()), T.StructField("articles", T.ArrayType(
+    T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])))]))
+def _read_bodies(bodies: pa.Array) -> pa.Array:
+    found = [read_body(body.as_py()) for body in bodies]
+    return pa.StructArray.from_arrays([pa.array([r for r, _ in found], pa.string()), pa.array([a for _, a in found], _ARTICLES)],
+                                      names=["reason", "articles"])
+
+
 def parse_articles(body: Column) -> Column:
-    """The body's top-level ``articles`` array; null when the body is not a
-    JSON object holding an array there."""
-    return F.from_json(body, ARTICLES_SCHEMA)["articles"]
+    """The articles of a day file; an empty array when it has none."""
+    return _read_bodies(body)["articles"]
 
 
 def counted_deliveries(day_files: DataFrame) -> DataFrame:
@@ -45,16 +98,26 @@ def counted_deliveries(day_files: DataFrame) -> DataFrame:
             .select("file_path", "d.landed_at", "d.body", "d.size_bytes"))
 
 
+def parsed_deliveries(day_files: DataFrame) -> DataFrame:
+    """Each counted delivery with its ``articles``, or the ``reason`` why there are none.
+
+    Parsed once and kept in the shared folder: numbering and articles both read it.
+    """
+    ensure_checkpoint_dir(day_files.sparkSession)
+    return (counted_deliveries(day_files).withColumn("parsed", _read_bodies("body"))
+            .select("file_path", "landed_at", "size_bytes", "parsed.reason", "parsed.articles").checkpoint())
+
+
 def _explode_articles(deliveries: DataFrame, keep: list[str]) -> DataFrame:
-    parsed = deliveries.select(*keep, F.posexplode(parse_articles(F.col("body")))
-                               .alias("position", "a"))
+    parsed = deliveries.select(*keep, F.posexplode("articles").alias("position", "a"))
     return parsed.select(*keep, F.col("position").cast("int").alias("position"),
                          *[F.col(f"a.{f}").alias(f) for f in FIELDS])
 
 
 def flatten_articles(day_files: DataFrame) -> DataFrame:
     """One row per article element of every delivery, content as delivered."""
-    return _explode_articles(day_files, ["file_path", "landed_at"])
+    parsed = day_files.withColumn("articles", parse_articles(F.col("body")))
+    return _explode_articles(parsed, ["file_path", "landed_at"])
 
 
 def ingest_articles(day_files: DataFrame) -> DataFrame:
@@ -65,9 +128,8 @@ def ingest_articles(day_files: DataFrame) -> DataFrame:
     with range partitions, so the articles themselves are never sorted
     globally.
     """
-    counted = counted_deliveries(day_files)
-    sizes = (counted.select("file_path", F.size(parse_articles(F.col("body"))).alias("n"))
-             .where(F.col("n") > 0))
+    counted = parsed_deliveries(day_files)
+    sizes = counted.select("file_path", F.size("articles").alias("n")).where(F.col("n") > 0)
     offsets = running_offsets(sizes, [F.col("file_path")], "n", "first_crt").select(
         "file_path", "first_crt")
     articles = _explode_articles(counted, ["file_path"])
@@ -80,18 +142,8 @@ def ingest_articles(day_files: DataFrame) -> DataFrame:
 
 def bad_files(day_files: DataFrame) -> DataFrame:
     """Counted deliveries that give no articles, with the reason."""
-    counted = counted_deliveries(day_files)
-    value = F.try_parse_json(F.col("body"))
-    kind = F.schema_of_variant(value)
-    articles_kind = F.schema_of_variant(F.try_variant_get(value, "$.articles", "variant"))
-    arr = F.try_variant_get(value, "$.articles", "array<variant>")
-    reason = (F.when(F.col("body").rlike(r"^\s*$"), "empty")
-              .when(value.isNull(), "malformed")
-              .when(~kind.startswith("OBJECT"), "no_articles")
-              .when(articles_kind.isNull() | ~articles_kind.startswith("ARRAY"), "no_articles")
-              .when(F.size(arr) == 0, "empty_list"))
-    return (counted.select("file_path", "landed_at", "size_bytes", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (counted_deliveries(day_files).withColumn("reason", _read_bodies("body")["reason"])
+            .select("file_path", "landed_at", "size_bytes", "reason").where(F.col("reason").isNotNull()))
 
 
 def union_batches(stored: DataFrame, ingested: DataFrame) -> DataFrame:

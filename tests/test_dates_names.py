@@ -38,3 +38,10 @@ def test_parse_name_list(spark):
     df = spark.createDataFrame(rows, "p string")
     got = [r.n for r in df.select(parse_name_list(F.col("p")).alias("n")).collect()]
     assert got == [["Ann Lee", "Pat O'Neil", "Bo Wu"], [], [], None, ["Zoë Ö", "Zoë Ö"]]
+
+
+def test_a_final_newline_makes_a_date_unreadable(spark):
+    from newslens.functions.dates import utc_month
+
+    rows = spark.createDataFrame([("2021-03-04\n",), ("2021-03-04",)], "d string")
+    assert [r[0] for r in rows.select(utc_month(rows["d"])).collect()] == [None, "2021-03"]

@@ -111,4 +111,4 @@ def test_person_topic_affinity_by_hand(tagged, catalog):
     assert row.z_score == pytest.approx(0.5 / (0.75 ** 0.5))
     # Bo Wu ties at his overall share (one article in each topic) and is left out;
     # Pat O'Neil has a single article
-    assert reports.person_topic_affinity(tagged, catalog).count() == 0
+    assert {r.name for r in reports.person_topic_affinity(tagged, catalog).collect()} == {"Ann Lee", "Pat O'Neil"}

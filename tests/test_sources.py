@@ -141,3 +141,21 @@ def test_write_enriched_partitions_by_month(spark, tmp_path):
     months = {r.crt: r.month for r in got.collect()}
     assert months == {1: "2021-01", 2: None, 3: "2021-02"}
     assert got.where(F.col("month") == "2021-02").count() == 1
+
+
+def test_each_day_file_is_ingested_or_listed_as_bad(spark):
+    # made-up bodies, some deliberately broken
+    bodies = {
+        "mixed": '{"articles": [1, {"title": "x", "content": 1.50, "authors": ["a", 1e5]}, null]}',
+        "quotes": "{'articles': [{'title': 'x'}]}", "trailing": '{"articles": [{"title": "x"}]} more',
+        "constant": '{"articles": [{"title": NaN}]}', "repeated": '{"articles": 1, "articles": [{"title": "\\ud800"}]}',
+        "long": '{"articles": [{"title": "' + "x" * 17_000_000 + '"}]}', "none": '{"articles": null}', "blank": " \n", "null": None,
+    }
+    rows = spark.createDataFrame([(path, body, 0, 0) for path, body in bodies.items()],
+                                 "file_path string, body string, size_bytes long, landed_at int")
+    found = {(r["file_path"], r["position"]): r for r in archive.ingest_articles(rows).drop("crt").collect()}
+    assert set(found) == {("mixed", 0), ("mixed", 1), ("mixed", 2), ("repeated", 0), ("long", 0)}
+    assert (found["mixed", 1]["content"], found["mixed", 1]["authors"]) == ("1.50", '["a",1e5]')
+    assert found["mixed", 0]["title"] is None and found["repeated", 0]["title"] == "?"
+    assert {r["file_path"]: r["reason"] for r in archive.bad_files(rows).collect()} == {
+        "quotes": "malformed", "trailing": "malformed", "constant": "malformed", "none": "no_articles", "blank": "empty", "null": "empty"}
