@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.llm.encoding import encoder, read_definition
+from newslens.llm.staging import Staged
 from newslens.operators.parallel import spread
 
 #: Lengths per group of the two-step running sums.
@@ -41,7 +42,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     ``tokens_truncated`` there plus ``docs_longer`` for each token above it. An empty
     table has no rows.
     """
-    exact = (lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs"))
+    # both steps read the counts, so the texts are encoded once
+    exact = (Staged(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("docs")), "lengths").read()
              .withColumn("group", F.floor(F.col("n_tokens") / _GROUP)))
     tokens = F.col("docs") * F.col("n_tokens")
     groups = exact.groupBy("group").agg(F.sum("docs").alias("d"), F.sum(tokens).alias("t"))
