@@ -15,7 +15,7 @@ import struct
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 #: Words remembered by a worker, about 200 bytes each; the frequent ones come first.
-_REMEMBERED = 600_000
+_REMEMBERED = 500_000
 
 _encoders: dict[str, WordEncoder | TextEncoder] = {}
 
@@ -55,20 +55,24 @@ class WordEncoder(TextEncoder, dict):
         super().__init__(definition)
         self.letters = _byte_letters()
         self.model = self.tokenizer.model
+        self.ends: dict[str, bytes] = {}
+
+    def _merge(self, piece: str) -> bytes:
+        """Ids of one piece of the pattern, straight from the merges."""
+        return self.pack([token.id for token in self.model.tokenize(piece)])
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
         stem = word.rstrip(".,")
-        if stem.isalpha() and max(stem) < "ɐ":
-            # Latin letters, then punctuation: the pattern's two pieces go straight to the merges
-            piece = (" " + stem).encode().decode("latin-1").translate(self.letters)
-            tokens = self.model.tokenize(piece)
-            if len(stem) < len(word):
-                tokens += self.model.tokenize(word[len(stem):])
-            packed = self.pack([t.id for t in tokens])
-        else:
+        if not (stem.isalpha() and max(stem) < "ɐ"):
             packed = super().encode(" " + word)
+        elif len(stem) < len(word):
+            # the pattern parts letters from the punctuation after them
+            end = word[len(stem):]
+            packed = self[stem] + (self.ends.get(end) or self.ends.setdefault(end, self._merge(end)))
+        else:
+            packed = self._merge((" " + stem).encode().decode("latin-1").translate(self.letters))
         if len(self) < _REMEMBERED and len(word) < 40:
             self[word] = packed
         return packed
