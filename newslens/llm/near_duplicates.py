@@ -10,12 +10,16 @@ shingle and a fixed number of darts.
 
 Copies are reduced to one row before signatures are banded. In each band bucket every
 document is paired with the bucket's first and last only, never with all others; the
-exact similarity of each pair then decides, and linked documents form groups.
+exact similarity of each pair then decides, and linked documents form groups. Buckets
+that still span several groups are searched again by pairs of bands, each time from other
+documents drawn by hash, until a search links nothing new: the work stays linear in the
+bucket.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -31,6 +35,8 @@ from newslens.llm.word_hashes import hashed_words, mix
 SHINGLE = 5
 #: At a similarity of 0.8 a pair misses all bands with probability 0.0001.
 BANDS, BAND_ROWS = 24, 5
+#: Bands that each band is paired with in one search between groups.
+PAIRED = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -154,6 +160,41 @@ def _candidates(distinct: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
+def _candidates_between_groups(distinct: DataFrame, groups: DataFrame, seen: DataFrame, turn: int) -> DataFrame:
+    """New pairs of documents that agree in two bands but are in different groups.
+
+    Documents whose buckets hold one group only, or up to three documents, have met
+    everyone there and are left out. The others are dealt by pairs of bands, which
+    parts documents that share a template from those that are nearly equal.
+    """
+    grouped = (distinct.join(groups, F.col("id") == F.col("node"), "left")
+               .select("id", "bands", F.coalesce("component", "id").alias("group")))
+    rows = grouped.select("id", "group", F.explode("bands").alias("band"))
+    mixed = (rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size"))
+             .filter("size > 3 and low <> high").select("band"))
+    shifts = F.array(*(F.lit((PAIRED * (turn - 1) + i) % (BANDS - 1) + 1) for i in range(PAIRED)))
+    both = F.flatten(F.transform(shifts, lambda by: F.transform(
+        "bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + by) % BANDS)))))
+    dealt = (grouped.join(rows.join(mixed, "band").select("id").distinct(), "id")
+             .select("id", "group", F.explode(both).alias("key")))
+    draw = F.struct(F.xxhash64(F.lit(turn), "key", "group").alias("by_group"),
+                    F.xxhash64(F.lit(turn), "key", "id").alias("by_id"), "group", "id")
+    drawn = (dealt.groupBy("key").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
+             .filter("low.group <> high.group").select("key", F.array("low", "high").alias("drawn")))
+    return (dealt.join(drawn, "key").select("id", "group", F.explode("drawn").alias("other"))
+            .filter("group <> other.group")
+            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+            .join(seen, ["a", "b"], "left_anti"))
+
+
+def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose exact similarity reaches ``threshold``."""
+    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    return (with_both.select("a", "b", "text_a", "text_b")
+            .mapInArrow(_compare, "a bigint, b bigint, similarity double").filter(F.col("similarity") >= threshold))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """One row per distinct document id: ``doc_id``, ``group_id`` and ``n_links``.
@@ -170,14 +211,17 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, doc_id: str =
         signed = Staged(texts.mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>"), "signatures")
         distinct = Staged(signed.read().groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
                           "distinct-texts")
-        pairs = Staged(_candidates(distinct.read()), "candidates")
-        with_a = pairs.read().join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        links = Staged(with_both.select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_compare, "a bigint, b bigint, similarity double")
-                       .filter(F.col("similarity") >= threshold), "links")
-        groups = components(links.read())
-        degree = (links.read().select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
+        pairs = Staged(_candidates(distinct.read()), "candidates").read()
+        links = Staged(_links(pairs, texts, threshold), "links").read()
+        groups = components(links)
+        for turn in itertools.count(1):
+            more = Staged(_candidates_between_groups(distinct.read(), groups, pairs, turn), "candidates").read()
+            found = Staged(_links(more, texts, threshold), "links").read()
+            if found.isEmpty():
+                break
+            pairs, links = pairs.union(more), links.union(found)
+            groups = components(links)
+        degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                   .agg(F.count(F.lit(1)).alias("links")))
         first = distinct.read().select("digest", F.col("id").alias("first"))
         member = (signed.read().select("id", "digest").join(first, "digest")

@@ -51,6 +51,16 @@ def test_near_duplicates_form_groups(spark):
     assert found == {i: 10 if 100 <= i < 130 else {200: 11, 201: 11, 207: 206}.get(i, i) for i in texts}
 
 
+def test_near_duplicates_that_only_the_middle_of_a_bucket_links(spark):
+    draw = random.Random(5)
+    template = _text(draw, 160)
+    # the further an id is from 150, the more own words: the ends of a bucket are the least alike
+    texts = {i: f"{template} {_text(draw, 2 + abs(i - 150) // 5)}" for i in range(301)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert found == dict.fromkeys(texts, 0)
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(1000, i) for i in range(900, 1000)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
