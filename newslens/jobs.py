@@ -274,19 +274,17 @@ def topics_store(spark: SparkSession, folder: str) -> DataFrame:
     return stores.write_topics(_catalog(spark, folder), work_path(spark, "topics_store"))
 
 
-def enriched_store_merge(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
-    """Merge tagged articles into a fresh month-partitioned store in daily
-    batches (UTC day of stored_at), applied in day order in a few runs."""
+def enriched_store_merge(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge tagged articles, one batch per day of stored_at, into the store at ``store``.
+
+    Days that the store has recorded are skipped, so a scheduled run merges
+    only what is new; a backlog of several days is merged in one pass, in which
+    the latest day wins. Without ``store`` a new one is filled.
+    """
     tagged = _tagged(spark, folder)
-    batches = tagged.withColumn("batch", F.to_date(F.col("stored_at")))
-    days = sorted(r.batch for r in batches.select("batch").distinct().collect())
-    path = fresh_path(spark, "enriched-merge")
-    step = max(1, -(-len(days) // chunks))
-    for start in range(0, len(days), step):
-        upto = days[min(start + step, len(days)) - 1]
-        stores.merge_enriched(batches.where(F.col("batch") <= F.lit(upto)), path)
-    schema = stores.with_month(tagged).schema
-    return stores.read_enriched(spark, path, schema)
+    path = store or fresh_path(spark, "enriched-merge")
+    stores.merge_enriched(tagged.withColumn("batch", F.to_date("stored_at")), path)
+    return stores.read_enriched(spark, path, stores.with_month(tagged).schema)
 
 
 # --- entities ------------------------------------------------------------------

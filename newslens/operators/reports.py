@@ -94,19 +94,21 @@ def top_people(tagged: DataFrame, k: int = 10, fraction: float | None = None,
             .limit(k))
 
 
-def top_person_topics(tagged: DataFrame, catalog: DataFrame, k: int = 10,
-                      fraction: float | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The k most frequent (person, catalog topic) pairs overall.
-
-    Ranked before the topic id is dropped, so ties resolve by name and then
-    by the smaller topic id.
-    """
+def frequent_person_topics(tagged: DataFrame, catalog: DataFrame, k: int = 10,
+                           fraction: float | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The k most frequent (person, catalog topic) pairs with their topic id;
+    ties resolve by name and then by the smaller topic id."""
     counts = (count_by_person_topic(_maybe_sample(tagged, fraction, seed))
               .where(F.col("topic").isNotNull()))
     joined = counts.join(_catalog(catalog), counts.topic == F.col("topic_id"), "inner")
-    ranked = (joined.orderBy(F.desc("appearance_number"), F.asc("name"), F.asc("topic_id"))
-              .limit(k))
-    return ranked.select("name", "appearance_number", *CATALOG_COLUMNS)
+    return (joined.orderBy(F.desc("appearance_number"), F.asc("name"), F.asc("topic_id"))
+            .limit(k).select("name", "topic_id", "appearance_number", *CATALOG_COLUMNS))
+
+
+def top_person_topics(tagged: DataFrame, catalog: DataFrame, k: int = 10,
+                      fraction: float | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The pairs of :func:`frequent_person_topics`, topics shown by their catalog columns."""
+    return frequent_person_topics(tagged, catalog, k, fraction, seed).drop("topic_id")
 
 
 def topic_timeline(tagged: DataFrame, catalog: DataFrame, limit: int = 500) -> DataFrame:

@@ -59,12 +59,9 @@ def approx_distinct_terms(articles: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Only the fixed-size sketches are shuffled, not the terms.
     """
-    tokens = tokenize_articles(articles)
-    distinct = (tokens.select(F.explode("tokens").alias("t"))
-                .agg(F.approx_count_distinct("t", rsd).cast("double").alias("distinct_terms")))
-    total = tokens.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("bigint")
-                       .alias("n_tokens"))
-    return distinct.select("distinct_terms", total.select("n_tokens").scalar().alias("n_tokens"))
+    return (tokenize_articles(articles).select(F.explode_outer("tokens").alias("t"))
+            .agg(F.approx_count_distinct("t", rsd).cast("double").alias("distinct_terms"),
+                 F.count("t").alias("n_tokens")))
 
 
 def approx_article_length_quantiles(articles: DataFrame,

@@ -42,15 +42,15 @@ def news_report_suite(day_files: DataFrame, stop_words: DataFrame, gazetteer: Da
         day_files.sparkSession.read.parquet(f"{store}/topics"), f"{store}/report_topics")
     top_topics = reports.top_topics(enriched, topic_table)
     top_people = reports.top_people(enriched)
-    top_pairs = reports.top_person_topics(enriched, topic_table)
+    top_pairs = reports.frequent_person_topics(enriched, topic_table)
     timeline = reports.topic_timeline(enriched, topic_table)
     parts = [
         _ranked(top_topics, "top_topics", [F.desc("appearance_number"), "id_of_the_topic"],
                 topic=F.col("id_of_the_topic")),
         _ranked(top_people, "top_people", [F.desc("appearance_number"), "name"],
                 name=F.col("name")),
-        _ranked(top_pairs, "top_person_topics", [F.desc("appearance_number"), "name", "label"],
-                name=F.col("name")),
+        _ranked(top_pairs, "top_person_topics", [F.desc("appearance_number"), "name", "topic_id"],
+                name=F.col("name"), topic=F.col("topic_id")),
         _ranked(timeline, "topic_timeline",
                 ["topic_id", F.asc_nulls_first("published_date")],
                 topic=F.col("topic_id"), month=F.col("published_date")),

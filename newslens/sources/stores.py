@@ -83,8 +83,13 @@ def merge_enriched(batch: DataFrame, path: str, key: str = "crt",
         replaced_months = (stored.select(key, MONTH).join(keys.select(key), key, "left_semi")
                            .select(MONTH))
         touched = incoming.select(MONTH).union(replaced_months).distinct()
-        kept = (stored.join(touched, stored[MONTH].eqNullSafe(touched[MONTH]), "left_semi")
-                .join(keys.select(key), key, "left_anti"))
+        # a handful of calendar months; as literals they prune the partitions read
+        months = [r[0] for r in touched.collect()]
+        in_touched = F.col(MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            in_touched = in_touched | F.col(MONTH).isNull()
+        touched = spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
+        kept = stored.where(in_touched).join(keys.select(key), key, "left_anti")
         # one placeholder row (null key) per touched month, so a month that
         # only loses rows is still rewritten; readers drop null keys
         placeholders = touched.select(*[F.lit(None).cast(incoming.schema[c].dataType).alias(c)

@@ -159,3 +159,19 @@ def test_each_day_file_is_ingested_or_listed_as_bad(spark):
     assert found["mixed", 0]["title"] is None and found["repeated", 0]["title"] == "?"
     assert {r["file_path"]: r["reason"] for r in archive.bad_files(rows).collect()} == {
         "quotes": "malformed", "trailing": "malformed", "constant": "malformed", "none": "no_articles", "blank": "empty", "null": "empty"}
+
+
+def test_backlog_merge_equals_merging_day_by_day(spark, tmp_path):
+    rows = [(1, "2021-01-05", "a", 1), (2, "2021-01-06", "b", 1), (3, None, "c", 1),
+            (1, "2021-02-01", "a2", 2), (4, "2021-02-02", "d", 2), (3, "2021-01-09", "c2", 3)]
+    batches = spark.createDataFrame(rows, "crt long, published_date string, section string, batch int")
+    schema = stores.with_month(batches.drop("batch")).schema
+    daily, at_once = str(tmp_path / "daily"), str(tmp_path / "once")
+    for day in (1, 2, 3):
+        assert stores.merge_enriched(batches.where(f"batch = {day}"), daily) == 1
+    assert stores.merge_enriched(batches, at_once) == 3
+    assert stores.merge_enriched(batches, at_once) == 0
+    want = {(1, "a2", "2021-02"), (2, "b", "2021-01"), (3, "c2", "2021-01"), (4, "d", "2021-02")}
+    for path in (daily, at_once):
+        found = stores.read_enriched(spark, path, schema).select("crt", "section", "month").collect()
+        assert len(found) == 4 and {tuple(r) for r in found} == want
