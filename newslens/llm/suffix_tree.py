@@ -5,10 +5,11 @@ the context one word shorter. A word's probability comes from the longest suffix
 text before it that is a state; a state's distribution is smoothed towards its parent's,
 down to smoothed word frequencies at the root.
 
-Below the root the tree holds strings whose share of all training tokens reaches
-``min_share``, so each level has at most ``1 / min_share`` entries however large the corpus
-is, and the tree is broadcast. Word counts have no such bound: the words too rare for the
-tree are joined with the table of all word counts. Words are told apart by 64-bit hashes.
+All pairs and triples of words are counted exactly, and those that occur ``MIN_COUNT``
+times are in the tree, so the tree grows with the corpus. Every string adds a fixed amount
+to the score of a text for each time it occurs there. The amounts of the most frequent
+strings are broadcast, a bounded number; all others are joined by shuffle. Words and
+strings are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -29,159 +29,185 @@ from newslens.llm.word_hashes import hashed_words, mix
 ROOT_COUNT = 0.1
 #: Occurrences that a parent's distribution counts for in its child's.
 PARENT_COUNT = 20.0
+#: Occurrences from which a pair or triple is in the tree: fewer are too few for the divergence test.
+MIN_COUNT = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5851F42D4C957F2D)
 _TOKENS = 4_000_000
-_ROWS = "depth int, key bigint, context bigint, parent bigint, word bigint, n bigint"
+#: Parts of the bitmap that are built separately, and the bits that it has at most.
+_BLOCKS, _MOST_BITS = 64, 1 << 30
 
 
 class _Strings:
-    """The tokens of some documents, and the hashes of the one to three tokens ending at each."""
+    """The tokens of some documents, and the strings of one to three tokens ending at each.
+
+    A string is its context, which is all but its last token, and its parent, which is all
+    but its first. Places where no string of a length ends have a zero.
+    """
 
     def __init__(self, words: np.ndarray, offsets: np.ndarray):
-        self.tokens = np.insert(words, offsets[1:], _END)
+        tokens = np.insert(words, offsets[1:], _END)
         self.starts = offsets[:-1] + np.arange(len(offsets) - 1)
         self.sizes = np.diff(offsets) + 1
-        place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.sizes)
-        self.before = np.roll(self.tokens, 1)
-        self.pairs = np.where(place > 0, mix(self.before * _STEP + self.tokens), np.uint64(0))
-        self.pairs_before = np.where(place > 1, np.roll(self.pairs, 1), np.uint64(0))
-        self.triples = np.where(place > 1, mix(self.pairs_before * _STEP + self.tokens), np.uint64(0))
-        self.before[place == 0] = 0
+        place = np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)
+        self.keys, self.contexts = [tokens], [np.zeros(len(tokens), dtype=np.uint64)]
+        for depth in (1, 2):
+            self.contexts.append(np.where(place >= depth, np.roll(self.keys[-1], 1), np.uint64(0)))
+            self.keys.append(np.where(place >= depth, _key(self.contexts[-1], self.keys[-1]), np.uint64(0)))
 
 
-def _rows(depth: int, key: np.ndarray, n: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    none = np.zeros(len(key), dtype=np.uint64)
-    context, parent, word = columns or (none, none, none)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(key), depth, dtype=np.int32)), *(pa.array(x.view(np.int64)) for x in (key, context, parent, word)),
-         pa.array(n.astype(np.int64))], names=["depth", "key", "context", "parent", "word", "n"])
+def _key(context: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    return mix(mix(context + _STEP) * _STEP + parent)
 
 
-def _count(min_share: float):
-    """All words, and the pairs and triples that reach the share among the tokens at hand.
+def _count(depth: int, buckets: int):
+    """The strings of some tokens with their counts, packed by ranges of their keys."""
+    edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
 
-    What reaches a share of the whole does so in some part of it.
-    """
-    def strings(parts: list[_Strings]) -> Iterator[pa.RecordBatch]:
-        tokens, before, pairs, pairs_before, triples = (
-            np.concatenate([getattr(p, name) for p in parts]) for name in ("tokens", "before", "pairs", "pairs_before", "triples"))
-        yield _rows(0, *np.unique(tokens, return_counts=True))
-        nothing = np.zeros(len(tokens), dtype=np.uint64)
-        for depth, keys, context, parent in ((1, pairs, before, nothing), (2, triples, pairs_before, pairs)):
-            key, at, n = np.unique(keys, return_index=True, return_counts=True)
-            often = (n >= max(2, min_share * len(tokens))) & (key != 0)
-            at = at[often]
-            yield _rows(depth, key[often], n[often], context[at], parent[at], tokens[at])
+    def packed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        keys, contexts, parents = (np.concatenate(x) for x in zip(*parts))
+        keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+        if depth and len(keys) and keys[0] == 0:
+            keys, at, n = keys[1:], at[1:], n[1:]
+        ends = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+
+        def pack(values: np.ndarray) -> pa.Array:
+            offsets = (ends * values.itemsize).astype(np.int32)
+            return pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+        batch = pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), pack(contexts[at]), pack(parents[at]),
+                                            pack(n.astype(np.int32))], names=["bucket", "context", "parent", "n"])
+        return batch.filter(pa.array(np.diff(ends) > 0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
             for _, _, words, offsets in hashed_words(batch["text"]):
-                parts.append(_Strings(words, offsets))
-                held += len(parts[-1].tokens)
+                own = _Strings(words, offsets)
+                parts.append((own.keys[depth], own.contexts[depth], own.keys[max(depth - 1, 0)]))
+                held += len(own.keys[depth])
                 if held >= _TOKENS:
-                    yield from strings(parts)
+                    yield packed(parts)
                     parts, held = [], 0
         if parts:
-            yield from strings(parts)
+            yield packed(parts)
 
     return count
 
 
-def _recount(keys: np.ndarray):
-    """Exact counts of the given pairs and triples."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(keys), dtype=np.int64)
-        for batch in batches:
-            for _, _, words, offsets in hashed_words(batch["text"]):
-                own = _Strings(words, offsets)
-                for found in (own.pairs, own.triples):
-                    at, known = _find(keys, found)
-                    total += np.bincount(at[known], minlength=len(keys))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(total)], names=["key", "n"])
+def _total(depth: int, least: int):
+    """The summed counts of one bucket's strings, where they reach ``least``."""
+    def total(bucket: pa.Table) -> pa.Table:
+        context, parent, n = (np.frombuffer(b"".join(bucket[name].to_pylist()), dtype=kind)
+                              for name, kind in (("context", np.uint64), ("parent", np.uint64), ("n", np.int32)))
+        keys = _key(context, parent) if depth else parent
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        n = np.add.reduceat(n[order], first, dtype=np.int64)
+        often = n >= least
+        at = order[first[often]]
+        return pa.table({"key": keys[first[often]].view(np.int64), "context": context[at].view(np.int64),
+                         "parent": parent[at].view(np.int64), "n": n[often]})
 
-    return count
+    return total
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in the sorted ``keys``, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+def count_strings(texts: DataFrame, depth: int, least: int) -> DataFrame:
+    """``key``, ``context``, ``parent`` and ``n`` of the strings of ``depth`` + 1 tokens that occur ``least`` times."""
+    buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.mapInArrow(_count(depth, buckets), "bucket int, context binary, parent binary, n binary")
+            .groupBy("bucket").applyInArrow(_total(depth, least), "key bigint, context bigint, parent bigint, n bigint"))
 
 
-def _level(strings: pd.DataFrame, context_count: pd.Series, shorter: pd.Series) -> tuple[pd.Series, pd.Series]:
-    """Log ratios to the parent's distribution: of listed next words, and of all others by context.
+def _states(strings: DataFrame) -> DataFrame:
+    """Contexts whose next words diverge from the parent's distribution.
 
-    ``shorter`` has each string's probability under the parent. Contexts whose next
-    words do not diverge from the parent's distribution are left out.
+    ``others`` is the log ratio to that distribution of all words that are not listed.
     """
-    total = strings["context"].map(context_count)
-    own = (strings["n"] + PARENT_COUNT * shorter) / (total + PARENT_COUNT)
-    sums = pd.DataFrame({"context": strings["context"], "own": own, "shorter": shorter, "n": strings["n"], "listed": 1,
-                         "gain": strings["n"] * np.log(strings["n"] / total / shorter)}).groupby("context").sum()
-    total = context_count.reindex(sums.index)
-    rest = np.maximum(total - sums["n"], 0)
-    gain = sums["gain"] + rest * np.log(np.maximum(rest, 1e-9) / total / np.maximum(1 - sums["shorter"], 1e-9))
+    sums = strings.groupBy("context").agg(
+        F.first("total").alias("total"), F.sum("n").alias("n"), F.sum("shorter").alias("shorter"), F.count(F.lit(1)).alias("listed"),
+        F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("shorter"))).alias("gain"))
+    rest, left = F.greatest(F.col("total") - F.col("n"), F.lit(0)), F.greatest(1 - F.col("shorter"), F.lit(1e-9))
+    gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1e-9)) / F.col("total") / left)
     # likelihood-ratio test at about 0.001, by the cube-root approximation of chi-square
-    degrees = sums["listed"]
-    critical = degrees * (1 - 2 / (9 * degrees) + 3.09 * np.sqrt(2 / (9 * degrees))) ** 3
-    kept = sums[2 * gain > critical]
-    others = np.log10((1 - kept["own"]) / np.maximum(1 - kept["shorter"], 1e-9))
-    listed = strings["context"].isin(kept.index)
-    return np.log10(own[listed] / shorter[listed]).set_axis(strings["key"][listed]), others
-
-
-class SuffixTree:
-    """Log ratios between a word's probability in its state and at the root."""
-
-    def __init__(self, words: pd.DataFrame, strings: pd.DataFrame, tokens: int, distinct: int):
-        words = words.sort_values("key")
-        self.words = words["key"].to_numpy()
-        self.floor = tokens + ROOT_COUNT * (distinct + 1)
-        root = pd.Series((words["n"].to_numpy() + ROOT_COUNT) / self.floor, index=self.words)
-        self.root = np.log10(root.to_numpy())
-        counts = pd.Series(words["n"].to_numpy(), index=self.words)
-        pairs, triples = (strings[strings["depth"] == d].reset_index(drop=True) for d in (1, 2))
-        listed, others = _level(pairs, counts, pairs["word"].map(root))
-        # what a pair's first word makes of its second, for the parents of triples
-        after = pd.Series(pairs["key"].map(listed).fillna(pairs["context"].map(others)).fillna(0).to_numpy(), index=pairs["key"])
-        shorter = 10 ** triples["parent"].map(after) * triples["word"].map(root)
-        longer, longer_others = _level(triples, pairs.set_index("key")["n"], shorter)
-        self.tables = [(x.index.to_numpy(), x.to_numpy()) for x in (x.sort_index() for x in (listed, others, longer, longer_others))]
-
-    def score(self, own: _Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: root log probability, whether the tree has the word, and the state's log ratio."""
-        def look(table: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            at, known = _find(self.tables[table][0], keys)
-            return (self.tables[table][1][at] if len(self.tables[table][0]) else np.zeros(len(keys))), known
-
-        at, known = _find(self.words, own.tokens)
-        ratio = np.zeros(len(own.tokens))
-        for listed, others, strings, contexts in ((0, 1, own.pairs, own.before), (2, 3, own.triples, own.pairs_before)):
-            special, has_string = look(listed, strings)
-            general, is_state = look(others, contexts)
-            ratio += np.where(is_state, np.where(has_string, special, general), 0)
-        return np.where(known, self.root[at], 0) if len(self.words) else np.zeros(len(known)), known, ratio
-
-
-def _score(tree):
+    spread = 2 / (9 * F.col("listed"))
+    critical = F.col("listed") * F.pow(1 - spread + 3.09 * F.sqrt(spread), 3)
+    return sums.filter(2 * gain > critical).select(
+        "context", F.log10((rest + PARENT_COUNT * left) / (F.col("total") + PARENT_COUNT) / left).alias("others"))
+
+
+def _level(strings: DataFrame, shorter: DataFrame) -> tuple[Staged, Staged]:
+    """The states among the contexts of ``strings``, and the strings with their probability ``p``
+    and the log ratio ``more`` by which they differ from unlisted words.
+
+    ``shorter`` has ``key``, ``n`` and ``p`` of the strings one token shorter.
+    """
+    staged = Staged(strings.join(shorter.select(F.col("key").alias("parent"), F.col("p").alias("shorter")), "parent")
+                    .join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+                    .select("key", "context", "n", "shorter", "total"), "strings")
+    states = Staged(_states(staged.read()), "states")
+    own = (F.col("n") + PARENT_COUNT * F.col("shorter")) / (F.col("total") + PARENT_COUNT)
+    known = F.col("others").isNotNull()
+    level = Staged(staged.read().join(states.read(), "context", "left").select(
+        "key", "n", F.when(known, own).otherwise(F.col("shorter")).alias("p"),
+        F.when(known, F.log10(own / F.col("shorter")) - F.col("others")).otherwise(0.0).alias("more")), "level")
+    staged.discard()
+    return states, level
+
+
+def _places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bits of each key within its block of the bitmap."""
+    return keys % np.uint64(bits), (keys >> np.uint64(29)) % np.uint64(bits)
+
+
+def _bitmap(keys: DataFrame, count: int) -> np.ndarray:
+    """A row of bits for each block of keys; both bits of every key in ``keys`` are set."""
+    bits = min(1 << max(20, (16 * count).bit_length()), _MOST_BITS) // _BLOCKS
+
+    def mark(block: pa.Table) -> pa.Table:
+        found = np.zeros(bits, dtype=bool)
+        for places in _places(block["key"].to_numpy().view(np.uint64), bits):
+            found[places] = True
+        return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(found).tobytes()], pa.binary())})
+
+    whole = np.zeros((_BLOCKS, bits // 8), dtype=np.uint8)
+    marked = keys.select("key", F.shiftrightunsigned("key", 58).cast("int").alias("block")).groupBy("block")
+    for row in marked.applyInArrow(mark, "block int, bits binary").toLocalIterator():
+        whole[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return whole
+
+
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that are surely not among those that the bitmap was made of."""
+    block = (keys >> np.uint64(58)).astype(np.int64)
+    found = np.ones(len(keys), dtype=bool)
+    for places in _places(keys, 8 * bitmap.shape[1]):
+        found &= (bitmap[block, (places >> np.uint64(3)).astype(np.int64)] >> (np.uint64(7) - places % np.uint64(8)).astype(np.uint8)) & 1 == 1
+    return found
+
+
+def _score(frequent, unseen: float):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, amounts, bitmap = frequent.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, end, words, offsets in hashed_words(batch["text"]):
                 own = _Strings(words, offsets)
-                root, known, ratio = tree.value.score(own)
-                add = lambda x: pa.array(np.add.reduceat(x, own.starts))
-                rare = np.add.reduceat(~known, own.starts, dtype=np.int64)
+                # strings of all lengths by the token that they end at
+                wanted = np.stack(own.keys, axis=1).reshape(-1)
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                known = keys[at] == wanted
+                root, ratio = (np.add.reduceat(np.where(known, x[at], 0), 3 * own.starts) for x in amounts)
+                left = np.flatnonzero(~known & (wanted != 0))
+                left = left[_marked(bitmap, wanted[left])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(end - first)), batch["doc_id"].slice(first, end - first), batch["held_out"].slice(first, end - first),
-                     pa.array(own.sizes.astype(np.int64)), add(root), add(ratio),
-                     pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(rare)]).astype(np.int32), own.tokens[~known].view(np.int64))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "root", "ratio", "rare"])
+                     pa.array(own.sizes.astype(np.int64)), pa.array(np.add.reduceat(known[::3], own.starts, dtype=np.int64)),
+                     pa.array(root + unseen * own.sizes), pa.array(ratio),
+                     pa.ListArray.from_arrays(np.searchsorted(left, 3 * np.append(own.starts, len(known) // 3)).astype(np.int32), wanted[left].view(np.int64))],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "root", "ratio", "rare"])
                 row += end - first
 
     return score
@@ -196,35 +222,43 @@ def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc
     counts as false). A text is its words, ignoring the case of A-Z, and an end, so a null
     or empty text has one token. ``n_known`` counts tokens met in training, ``base_score``
     is the log10 probability under smoothed word frequencies, ``score`` the tree's. With
-    nothing to learn from, every word is unknown.
+    nothing to learn from, every word is unknown. Strings whose share of all training
+    tokens reaches ``min_share`` are broadcast; it changes the speed, not the scores.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"))
     training = rows.filter(~F.col("held_out")).select("text")
     with short_lived_shuffles(spark):
-        counted = Staged(training.mapInArrow(_count(min_share), _ROWS).groupBy("depth", "key").agg(
-            F.first("context").alias("context"), F.first("parent").alias("parent"), F.first("word").alias("word"),
-            F.sum("n").alias("n")), "word-counts").read()
-        words = counted.filter("depth = 0").select("key", "n")
+        counted = Staged(count_strings(training, 0, 1).select("key", "n"), "word-counts")
+        words = counted.read()
         tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-        # at most 1 / min_share rows for each depth
-        often = counted.filter(F.col("n") >= min_share * tokens).toPandas()
-        strings = often[often["depth"] > 0]
-        keys = np.sort(strings["key"].to_numpy(dtype=np.int64).view(np.uint64))
-        exact = training.mapInArrow(_recount(keys), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-        strings = strings.drop(columns="n").merge(exact, on="key")
-        for table in (often, strings):
-            for name in ("key", "context", "parent", "word"):
-                table[name] = table[name].to_numpy(dtype=np.int64).view(np.uint64)
-        tree = spark.sparkContext.broadcast(SuffixTree(often[often["depth"] == 0], strings, tokens, distinct))
-        scored = Staged(rows.mapInArrow(_score(tree), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, "
+        floor = float(tokens + ROOT_COUNT * (distinct + 1))
+        often = words.filter(F.col("n") >= MIN_COUNT).withColumn("p", (F.col("n") + ROOT_COUNT) / floor)
+        states, pairs = _level(count_strings(training, 1, MIN_COUNT), often)
+        longer_states, triples = _level(count_strings(training, 2, MIN_COUNT), pairs.read())
+        # what each occurrence of a string adds: as a string, and as the context of the token after it
+        root, none, others = F.log10((F.col("n") + ROOT_COUNT) / ROOT_COUNT), F.lit(0.0), F.coalesce("others", F.lit(0.0))
+        amounts = Staged(
+            words.join(states.read(), F.col("key") == F.col("context"), "left").select("key", "n", root.alias("root"), others.alias("ratio"))
+            .union(pairs.read().join(longer_states.read(), F.col("key") == F.col("context"), "left").select("key", "n", none, F.col("more") + others))
+            .union(triples.read().select("key", "n", none, "more")).filter("root > 0 or ratio <> 0"), "amounts").read()
+        for staged in (counted, states, pairs, longer_states, triples):
+            staged.discard()
+        # at most 1 / min_share rows for each length
+        frequent = amounts.filter(F.col("n") >= min_share * tokens).select("key", "root", "ratio").toPandas()
+        rare = amounts.filter(F.col("n") < min_share * tokens).select("key", F.col("root").alias("rare_root"), F.col("ratio").alias("rare_ratio"))
+        keys = np.append(frequent["key"].to_numpy(dtype=np.int64).view(np.uint64), np.uint64(0))
+        order = np.argsort(keys)
+        added = [np.append(frequent[name].to_numpy(dtype=float), 0.0)[order] for name in ("root", "ratio")]
+        shared = spark.sparkContext.broadcast((keys[order], added, _bitmap(rare, rare.count())))
+        unseen = float(np.log10(ROOT_COUNT / floor))
+        scored = Staged(rows.mapInArrow(_score(shared, unseen), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                         "root double, ratio double, rare array<bigint>"), "scored").read()
-    floor = float(tokens + ROOT_COUNT * (distinct + 1))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy(F.col("row").alias("of"))
-            .agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + ROOT_COUNT) / floor)).alias("rare_root"),
-                 F.count_if(F.col("n").isNull()).alias("unknown")))
+    more = (scored.select("row", F.explode("rare").alias("key")).join(rare, "key").groupBy(F.col("row").alias("of"))
+            .agg(F.sum("rare_root").alias("rare_root"), F.sum("rare_ratio").alias("rare_ratio"), F.count_if(F.col("rare_root") > 0).alias("rare_known")))
     base = F.col("root") + F.coalesce("rare_root", F.lit(0.0))
-    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("ratio")).alias("score"))
+    return scored.join(more, F.col("row") == F.col("of"), "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("ratio") + F.coalesce("rare_ratio", F.lit(0.0))).alias("score"))

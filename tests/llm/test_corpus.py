@@ -112,6 +112,20 @@ def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark):
     assert sum(r["score"] for r in held) > 0.6 * sum(r["base_score"] for r in held)
 
 
+def test_suffix_tree_keeps_strings_of_any_share(spark):
+    draw = random.Random(8)
+    # five times "rare pair here" among 60,000 tokens, each time in another partition
+    rows = [(i, _text(draw, 100) + (f" rare{i % 7} pair{i % 7} here{i % 7}" if i < 35 else ""), False) for i in range(600)]
+    rows += [(1000, "rare1 pair1 here1", True), (1001, "rare1 pair2 here3", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean")
+    scores = [{r["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in score_documents(docs.repartition(n), "held", share).collect()}
+              for n, share in ((1, 2e-3), (40, 2e-3), (3, 1e-9))]
+    gain = {i: scores[0][i][2] - scores[0][i][1] for i in (1000, 1001)}
+    assert gain[1000] > max(2, gain[1001] + 2)
+    for other in scores[1:]:
+        assert all(other[i] == pytest.approx(found) for i, found in scores[0].items())
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(7)
     rows = [(i, _text(draw, 30, "abcdefg" if i % 2 else "uvwxyzg"), "one" if i % 2 else "two") for i in range(400)]
