@@ -28,9 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least id of every near-duplicate group."""
-    others = near_duplicate_groups(docs).filter("doc_id <> group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the least id of every near-duplicate group.
+
+    Rows are told apart by a key of their own, as they may share an id or have none.
+    """
+    numbered = Staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered").read()
+    groups = near_duplicate_groups(numbered, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "group_id")
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")
+    first = groups.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("group_id").agg(least).select("least.row_key")
+    return numbered.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

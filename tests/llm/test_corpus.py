@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from newslens.llm import near_duplicates
 from newslens.llm.components import components
 from newslens.llm.language_id import fit_languages, identify_languages
@@ -61,6 +62,15 @@ def test_near_duplicates_that_only_the_middle_of_a_bucket_links(spark):
     assert found == dict.fromkeys(texts, 0)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    draw = random.Random(9)
+    a, b, c, d = (_text(draw, 50) for _ in range(4))
+    rows = [(9, a), (1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (None, d), (4, None), (5, "")])
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(1000, i) for i in range(900, 1000)] + [(5, 5)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
