@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from newslens.llm import mixing, quality, token_files, token_lengths
 from newslens.llm.decontaminate import find_contamination
 from newslens.llm.language_id import fit_languages, identify_languages
+from newslens.llm.lexical_search import rank_documents
 from newslens.llm.near_duplicates import near_duplicate_groups
 from newslens.llm.personal_data import KINDS, describe, find_personal_data
 from newslens.llm.staging import Staged
 from newslens.llm.suffix_tree import score_documents
+from newslens.llm.whitening import fit_whitening, identity_error, whiten
 from newslens.session import fresh_path
 from newslens.sources.tables import read_table
 
@@ -91,3 +93,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("base", lambda x: x["kind"])
     counts = [F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in range(4)]
     return found.select("doc_id", *(n.cast("long").alias(f"n_{name}") for n, name in zip(counts, KINDS)), F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Each embedding's coordinates along the main components, one row per component.
+
+    Embeddings are taken in fixed point: 1024 steps to a unit, shifted so that none is negative.
+    Those that are null or hold null, infinite or undefined entries are left out.
+    """
+    usable = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    fixed = read_table(spark, folder, "embeddings").filter(F.coalesce(usable, F.lit(False))).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000).alias("vector"))
+    fitted = fit_whitening(fixed, components)
+    whitened = Staged(whiten(fixed, fitted).drop("vector"), "whitened").read()
+    explained = F.array(*(F.lit(float(x / fitted.total_variance)) for x in fitted.variances))
+    return whitened.select("vec_id", F.posexplode("whitened").alias("place", "value"), "deviation").select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", F.col("value").alias("whitened"),
+        F.get(explained, "place").alias("explained"), F.lit(identity_error(whitened, len(fitted.variances))).alias("identity_error"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,4 +1,4 @@
-"""64-bit hashes of the white-space separated words of Arrow text columns.
+"""64-bit hashes of the words of Arrow text columns, white-space separated ones by default.
 
 The hash of a word is a polynomial over its bytes. Running sums of all terms give the
 hashes of all words at once, with no Python object per word. A-Z count as a-z.
@@ -33,7 +33,10 @@ def _terms() -> np.ndarray:
 
 
 _TERMS = _terms()
-_IN_WORD = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
+#: Which bytes are part of a word, where white space separates words.
+NOT_SPACE = np.array([b not in b" \t\n\x0b\f\r" for b in range(256)])
+#: The same where words are runs of letters, digits and non-ASCII characters.
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -45,10 +48,10 @@ def _power(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def _hash_piece(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, rows: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words in ``data``; none crosses an offset in ``rows``."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = in_word[data]
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     cut = rows[(rows > 0) & (rows < len(data))]
     cut = cut[inside[cut] & inside[cut + 1]]
@@ -59,7 +62,8 @@ def _hash_piece(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
 
 
-def hashed_words(texts: pa.Array, group: int = _PIECE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, group: int = _PIECE,
+                 in_word: np.ndarray = NOT_SPACE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Groups of rows of about ``group`` bytes: first row, end row, the hashes of all
     their words in order, and the offset of each row's first word, with the end last.
     A null text has no words."""
@@ -72,9 +76,9 @@ def hashed_words(texts: pa.Array, group: int = _PIECE) -> Iterator[tuple[int, in
         starts, hashes, at = [], [], int(offsets[row])
         while at < offsets[end]:
             stop = min(at + max(_PIECE, group), int(offsets[end]))
-            while stop < offsets[end] and _IN_WORD[data[stop]]:
+            while stop < offsets[end] and in_word[data[stop]]:
                 stop += 1
-            found, values = _hash_piece(data[at:stop], offsets[row:end + 1] - at)
+            found, values = _hash_piece(data[at:stop], offsets[row:end + 1] - at, in_word)
             starts.append(found + at)
             hashes.append(values)
             at = stop
