@@ -53,14 +53,22 @@ def multiset_hashes(texts: pa.Array) -> np.ndarray:
     return sums
 
 
-def _unpack(fingerprints: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(fingerprints.to_pylist()), dtype="<u2").reshape(-1, WIDTH)
+def _overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The ``likeness`` of each row of ``x`` and the same row of ``y``."""
+    left, right = (v[:, STRONG:].astype(np.int16).astype(float) for v in (x, y))
+    both = np.maximum((left * left).sum(axis=1) + (right * right).sum(axis=1), 1)
+    return np.where((x == y).all(axis=1), 1.0, np.clip(2 * (left * right).sum(axis=1) / both, 0, 1))
 
 
 def _pack(sums: np.ndarray) -> pa.Array:
+    """Fingerprints as binary values."""
     return pa.array([row.tobytes() for row in sums.astype("<u2")], pa.binary())
 
 
+def _unpack(fingerprints: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(fingerprints.to_pylist()), dtype="<u2").reshape(-1, WIDTH)
+
+
 @F.arrow_udf(T.BinaryType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """The fingerprint of a text; null counts as empty."""
@@ -84,8 +92,11 @@ def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     Twice the shared ones over those of both; the error is about 0.07. Equal fingerprints
     give 1. Documents without words are like no other.
     """
-    x, y = _unpack(a), _unpack(b)
-    left, right = (v[:, STRONG:].astype(np.int16).astype(float) for v in (x, y))
-    both = np.maximum((left * left).sum(axis=1) + (right * right).sum(axis=1), 1)
-    found = np.clip(2 * (left * right).sum(axis=1) / both, 0, 1)
-    return pa.array(np.where((x == y).all(axis=1), 1.0, found))
+    return pa.array(_overlap(_unpack(a), _unpack(b)))
+
+
+@F.arrow_udf(T.StructType([T.StructField("fingerprint", T.BinaryType()), T.StructField("likeness", T.DoubleType())]))
+def compared_fingerprint(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The fingerprint of a text, and its likeness to another one, such as that of an earlier version."""
+    sums = multiset_hashes(texts)
+    return pa.StructArray.from_arrays([_pack(sums), pa.array(_overlap(sums, _unpack(others)))], names=["fingerprint", "likeness"])
