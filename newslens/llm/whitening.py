@@ -23,7 +23,7 @@ _ROUNDS = 30
 
 
 def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size)
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,7 +32,7 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.diff(np.asarray(batch["vector"].offsets))
         for size in np.unique(sizes).tolist():
-            own = _matrix(batch["vector"].filter(pa.array(sizes == size)), size) if size else np.zeros((int((sizes == 0).sum()), 0), dtype=np.int64)
+            own = _matrix(batch["vector"].filter(pa.array(sizes == size)), size)
             held = found.setdefault(size, [0, np.zeros(size, dtype=np.int64)])
             held[0] += len(own)
             held[1] += own.sum(axis=0)
