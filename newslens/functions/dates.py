@@ -40,6 +40,9 @@ def utc_month(text: Column) -> Column:
     The day is taken from the instant's epoch seconds, so an offset can move
     an article into the next month and no session time zone is involved.
     """
-    seconds = F.unix_seconds(parse_instant(text))
-    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
-    return F.substring(day.cast("string"), 1, 7)
+    return F.substring(utc_day(parse_instant(text)).cast("string"), 1, 7)
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

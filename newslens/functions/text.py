@@ -42,7 +42,7 @@ def accent_map() -> tuple[str, str]:
         if not decomposition or decomposition.startswith("<"):
             continue
         base = "".join(c for c in unicodedata.normalize("NFD", ch)
-                       if unicodedata.category(c) != "Mn")
+                       if not unicodedata.category(c).startswith("M"))
         if len(base) == 1 and base != ch:
             sources.append(ch)
             targets.append(base)
@@ -50,9 +50,12 @@ def accent_map() -> tuple[str, str]:
 
 
 def strip_accents(text: Column) -> Column:
-    """Remove accents: precomposed letters map to their base, marks are dropped."""
+    """Remove accents: precomposed letters map to their base, combining marks are dropped.
+
+    All of them, also those that take up space, so that a vowel sign does not split a word.
+    """
     sources, targets = accent_map()
-    return F.regexp_replace(F.translate(text, sources, targets), r"\p{Mn}", "")
+    return F.regexp_replace(F.translate(text, sources, targets), r"\p{M}", "")
 
 
 def tokenize_normalized(text: Column) -> Column:
@@ -84,3 +87,24 @@ def drop_words(tokens: Column, words: list[str]) -> Column:
 def word_count(content: Column) -> Column:
     """Number of maximal runs of non-white-space characters."""
     return F.size(F.regexp_extract_all(content, F.lit(r"(?U)\S+"), 0))
+
+
+def located_matches(text: Column, pattern: str) -> Column:
+    """array<struct<start, name>>: every match of ``pattern`` with its 1-based start.
+
+    A second pattern, anchored at the end of the previous match, captures the text
+    before each match together with the match, so one fold over (gap, name) pairs
+    yields the starts in a single pass.
+    """
+    stepped = r"(?s)\G(.*?)(" + pattern + ")"
+    gaps = F.regexp_extract_all(text, F.lit(stepped), 1)
+    names = F.regexp_extract_all(text, F.lit(stepped), 2)
+    init = F.struct(F.lit(0).alias("pos"), F.array().cast("array<struct<start:int,name:string>>").alias("out"))
+
+    def step(acc, z):
+        end = acc["pos"] + F.length(z["gap"])
+        return F.struct((end + F.length(z["name"])).alias("pos"),
+                        F.array_append(acc["out"], F.struct((end + 1).alias("start"), z["name"].alias("name"))).alias("out"))
+
+    pairs = F.arrays_zip(gaps.alias("gap"), names.alias("name"))
+    return F.aggregate(pairs, init, step, lambda acc: acc["out"])

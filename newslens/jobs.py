@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from newslens.functions.dates import utc_day
 from newslens.operators import articles as articles_ops
-from newslens.operators import entities
+from newslens.operators import bursts, candidates, entities
 from newslens.operators import lexicon as lexicon_ops
 from newslens.operators import phrases as phrases_ops
-from newslens.operators import reports
+from newslens.operators import network, reading, reports
 from newslens.operators import tokens as tokens_ops
 from newslens.operators import sketches, similarity, topics
 from newslens.operators import vocabulary as vocabulary_ops
@@ -129,6 +131,14 @@ def person_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return reports.person_cooccurrence(_tagged(spark, folder))
 
 
+def person_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    return network.person_centrality(_tagged(spark, folder))
+
+
+def topic_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return bursts.topic_bursts(_tagged(spark, folder), _catalog(spark, folder))
+
+
 # --- article table -----------------------------------------------------------
 
 def limit_news_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,14 +254,14 @@ def archive_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     return archive.bad_files(_day_files(spark, folder))
 
 
+def archive_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.archive_gaps(_day_files(spark, folder))
+
+
 def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the day files, write the article table and a quarantine list of
     skipped files next to it, and return the stored articles."""
-    day_files = _day_files(spark, folder)
-    out = fresh_path(spark, "archive")
-    archive.ingest_articles(day_files).write.mode("overwrite").parquet(f"{out}/articles")
-    archive.bad_files(day_files).write.mode("overwrite").parquet(f"{out}/skipped_files")
-    return spark.read.parquet(f"{out}/articles")
+    return archive.store_articles(_day_files(spark, folder), fresh_path(spark, "archive"))
 
 
 def union_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +293,10 @@ def enriched_store_merge(spark: SparkSession, folder: str, store: str | None = N
     """
     tagged = _tagged(spark, folder)
     path = store or fresh_path(spark, "enriched-merge")
-    stores.merge_enriched(tagged.withColumn("batch", F.to_date("stored_at")), path)
+    # a time without a zone is already UTC
+    zoned = isinstance(tagged.schema["stored_at"].dataType, T.TimestampType)
+    day = utc_day(F.col("stored_at")) if zoned else F.to_date("stored_at")
+    stores.merge_enriched(tagged.withColumn("batch", day), path)
     return stores.read_enriched(spark, path, stores.with_month(tagged).schema)
 
 
@@ -301,6 +314,14 @@ def distinct_persons(spark: SparkSession, folder: str) -> DataFrame:
     return entities.distinct_persons(_articles(spark, folder), _gazetteer(spark, folder))
 
 
+def person_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    return entities.person_aliases(_articles(spark, folder), _gazetteer(spark, folder))
+
+
+def candidate_names(spark: SparkSession, folder: str) -> DataFrame:
+    return candidates.candidate_names(_articles(spark, folder), _gazetteer(spark, folder))
+
+
 def add_persons(spark: SparkSession, folder: str) -> DataFrame:
     return entities.add_persons(_articles(spark, folder), _gazetteer(spark, folder))
 
@@ -361,12 +382,34 @@ def text_to_top_topics(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.text_to_top_topics(_articles(spark, folder), _stop_words(spark, folder))
 
 
-def score_new_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and store a model once, then score the articles from the stored model."""
+def phrase_lemma_topics(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.phrase_lemma_topics(_articles(spark, folder), _stop_words(spark, folder), read_table(spark, folder, "tag_lexicon"),
+                                      read_table(spark, folder, "lemma_lexicon"), fresh_path(spark, "phrase-topics"))
+
+
+def topic_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.topic_drift(_articles(spark, folder), _stop_words(spark, folder), fresh_path(spark, "topic-drift"))
+
+
+def topic_count_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.topic_count_comparison(_articles(spark, folder), _stop_words(spark, folder))
+
+
+def topic_reading_list(spark: SparkSession, folder: str) -> DataFrame:
+    return reading.topic_reading_list(_articles(spark, folder), _stop_words(spark, folder), _catalog(spark, folder))
+
+
+def score_new_articles(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Topics of the latest tenth of the articles, from the model stored at ``model``.
+
+    Without ``model``, one is first fitted on the earlier articles and stored.
+    """
     articles, stop_words = _articles(spark, folder), _stop_words(spark, folder)
-    path = fresh_path(spark, "topic-model")
-    enrich.fit(articles, stop_words).model.save(path)
-    return enrich.score_new_articles(articles, stop_words, path)
+    latest = F.col("crt") > F.lit(articles.select(F.percentile_approx("crt", 0.9)).first()[0])
+    path = model or fresh_path(spark, "topic-model")
+    if model is None:
+        enrich.fit(articles.where(~latest), stop_words).model.save(path)
+    return enrich.score_new_articles(articles.where(latest), stop_words, path)
 
 
 # --- approximate and related-article queries -------------------------------------

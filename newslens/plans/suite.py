@@ -32,10 +32,7 @@ def news_report_suite(day_files: DataFrame, stop_words: DataFrame, gazetteer: Da
                       store: str, **fit_options) -> DataFrame:
     """Ingest, enrich and store the archive, then produce the four reports as
     one table: report, rank, name, topic_id, month, appearance_number."""
-    articles = archive.ingest_articles(day_files)
-    articles.write.mode("overwrite").parquet(f"{store}/ingested")
-    archive.bad_files(day_files).write.mode("overwrite").parquet(f"{store}/skipped_files")
-    ingested = day_files.sparkSession.read.parquet(f"{store}/ingested")
+    ingested = archive.store_articles(day_files, f"{store}/archive")
     enriched = enrich.enrich_articles(ingested.drop("file_path", "position"), stop_words,
                                       gazetteer, store, **fit_options)
     topic_table = stores.write_topics(

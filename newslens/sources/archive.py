@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,19 +120,18 @@ def flatten_articles(day_files: DataFrame) -> DataFrame:
     return _explode_articles(parsed, ["file_path", "landed_at"])
 
 
-def ingest_articles(day_files: DataFrame) -> DataFrame:
-    """The numbered article table of the counted deliveries.
+def numbered_articles(deliveries: DataFrame) -> DataFrame:
+    """The article table of parsed deliveries.
 
     crt runs 0..N-1 by file_path then position. Each file's first number is a
     running sum of article counts over files, computed on one row per file
     with range partitions, so the articles themselves are never sorted
     globally.
     """
-    counted = parsed_deliveries(day_files)
-    sizes = counted.select("file_path", F.size("articles").alias("n")).where(F.col("n") > 0)
+    sizes = deliveries.select("file_path", F.size("articles").alias("n")).where(F.col("n") > 0)
     offsets = running_offsets(sizes, [F.col("file_path")], "n", "first_crt").select(
         "file_path", "first_crt")
-    articles = _explode_articles(counted, ["file_path"])
+    articles = _explode_articles(deliveries, ["file_path"])
     return (articles.join(offsets, "file_path")
             .select((F.col("first_crt") + F.col("position")).cast("bigint").alias("crt"),
                     "file_path", "position", "title", "published_date", "authors",
@@ -140,10 +139,59 @@ def ingest_articles(day_files: DataFrame) -> DataFrame:
                     "link"))
 
 
+def skipped_files(deliveries: DataFrame) -> DataFrame:
+    """Parsed deliveries that give no articles, with the reason."""
+    return deliveries.select("file_path", "landed_at", "size_bytes", "reason").where(F.col("reason").isNotNull())
+
+
+def ingest_articles(day_files: DataFrame) -> DataFrame:
+    """The numbered article table of the counted deliveries."""
+    return numbered_articles(parsed_deliveries(day_files))
+
+
+def store_articles(day_files: DataFrame, path: str) -> DataFrame:
+    """Write the article table to ``<path>/articles`` and the skipped files to ``<path>/skipped_files``.
+
+    Both come from one parse of the bodies. Returns the stored articles.
+    """
+    deliveries = parsed_deliveries(day_files)
+    numbered_articles(deliveries).write.mode("overwrite").parquet(f"{path}/articles")
+    skipped_files(deliveries).write.mode("overwrite").parquet(f"{path}/skipped_files")
+    return day_files.sparkSession.read.parquet(f"{path}/articles")
+
+
+def _reasons(day_files: DataFrame) -> DataFrame:
+    """Counted deliveries with the reason why they give no articles, null if they do."""
+    return counted_deliveries(day_files).withColumn("reason", _read_bodies("body")["reason"]).drop("body")
+
+
 def bad_files(day_files: DataFrame) -> DataFrame:
     """Counted deliveries that give no articles, with the reason."""
-    return (counted_deliveries(day_files).withColumn("reason", _read_bodies("body")["reason"])
-            .select("file_path", "landed_at", "size_bytes", "reason").where(F.col("reason").isNotNull()))
+    return skipped_files(_reasons(day_files))
+
+
+def archive_gaps(day_files: DataFrame) -> DataFrame:
+    """The longest stretches of days without articles, per outlet, between its first and last file.
+
+    Paths read ``archive/<outlet>/YYYY/MM/DD/articles``; others are left out, as are
+    impossible dates. ``bad_files`` counts the days whose file was delivered but gives no
+    articles. A stretch lies between two covered days, so no calendar is generated, and an
+    outlet has one row per day at most.
+    """
+    path = r"^archive/([^/]+)/(\d{4}/\d{2}/\d{2})/articles$"
+    dated = _reasons(day_files).where(F.col("file_path").rlike(path)).select(
+        F.regexp_extract("file_path", path, 1).alias("outlet"),
+        F.try_to_date(F.regexp_extract("file_path", path, 2), "yyyy/MM/dd").alias("day"), F.col("reason").isNull().alias("covered"))
+    by_day = Window.partitionBy("outlet").orderBy("day")
+    # every covered day opens a group with the files up to the next one
+    groups = (dated.where(F.col("day").isNotNull()).withColumn("group", F.count_if("covered").over(by_day))
+              .groupBy("outlet", "group").agg(F.min("day").alias("first"), F.max("day").alias("last"), F.count_if(~F.col("covered")).alias("bad"),
+                                              F.bool_or("covered").alias("opened")))
+    following = F.lead("first").over(Window.partitionBy("outlet").orderBy("group"))
+    stretches = groups.select("outlet", F.when(F.col("opened"), F.date_add("first", 1)).otherwise(F.col("first")).alias("first_day"),
+                              F.coalesce(F.date_sub(following, 1), "last").alias("last_day"), F.col("bad").cast("int").alias("bad_files"))
+    days = F.datediff("last_day", "first_day") + 1
+    return stretches.where(days > 0).select("outlet", "first_day", "last_day", days.alias("days"), "bad_files")
 
 
 def union_batches(stored: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -152,3 +200,25 @@ def union_batches(stored: DataFrame, ingested: DataFrame) -> DataFrame:
     right = ingested.drop("position").withColumn("batch", F.lit("archive"))
     both = left.unionByName(right, allowMissingColumns=True)
     return both.select("batch", "crt", "file_path", *FIELDS)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+ARCHIVE_GAPS_SQL = r"""
+WITH latest AS (
+  SELECT file_path, arg_max(body, (landed_at, body)) AS body FROM day_files GROUP BY file_path),
+files AS (
+  SELECT regexp_extract(file_path, '^archive/([^/]+)/', 1) AS outlet,
+         try_strptime(regexp_extract(file_path, '(\d{4}/\d{2}/\d{2})/articles$', 1), '%Y/%m/%d')::DATE AS day,
+         CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.articles'), 0) > 0 ELSE false END AS covered
+  FROM latest WHERE regexp_matches(file_path, '^archive/[^/]+/\d{4}/\d{2}/\d{2}/articles$')),
+spans AS (SELECT outlet, min(day) AS first, max(day) AS last FROM files GROUP BY outlet),
+calendar AS (SELECT outlet, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM spans),
+missing AS (
+  SELECT c.outlet, c.day, f.day IS NOT NULL AS delivered,
+         c.day - (row_number() OVER (PARTITION BY c.outlet ORDER BY c.day))::INTEGER AS stretch
+  FROM calendar c LEFT JOIN files f USING (outlet, day) WHERE NOT coalesce(f.covered, false))
+SELECT outlet, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days,
+       count_if(delivered)::INTEGER AS bad_files
+FROM missing GROUP BY outlet, stretch
+"""

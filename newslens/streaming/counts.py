@@ -4,33 +4,34 @@ No watermark is set: late articles (stored months after publication) must
 still count, so state is kept per group for good. Groups are bounded by
 months x topics, or by the distinct names.
 
-The sink is a change log: after each micro-batch the groups whose counts
-changed are written to ``<table>/batch_id=<n>`` (overwriting that batch's
-folder, so a replayed batch writes the same files again). The current table
-is, per key, the row of the latest batch.
+After each micro-batch the groups whose counts changed replace their rows in
+the table of counts (see :mod:`newslens.streaming.snapshots`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newslens.functions.dates import utc_month
 from newslens.functions.names import distinct_names
+from newslens.streaming.snapshots import SnapshotTable
 
 
-def _change_log_writer(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-    return write
+def _start(counts: DataFrame, keys: list[str], table: str, checkpoint: str, name: str,
+           available_now: bool) -> StreamingQuery:
+    stored = SnapshotTable(table)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = stored.read(batch.sparkSession, before=batch_id)
+        if before is not None:
+            same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+            batch = before.alias("old").join(batch.alias("new"), same, "left_anti").unionByName(batch)
+        stored.write(batch, batch_id)
 
-def _start(counts: DataFrame, table: str, checkpoint: str, name: str,
-           available_now: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update").queryName(name)
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_change_log_writer(table)))
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -51,19 +52,15 @@ def person_counts(stream: DataFrame) -> DataFrame:
 
 def start_topic_timeline(stream: DataFrame, catalog: DataFrame, table: str, checkpoint: str,
                          available_now: bool = False) -> StreamingQuery:
-    return _start(topic_month_counts(stream, catalog), table, checkpoint,
+    return _start(topic_month_counts(stream, catalog), ["month", "topic_id"], table, checkpoint,
                   "topic_timeline", available_now)
 
 
 def start_person_counts(stream: DataFrame, table: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    return _start(person_counts(stream), table, checkpoint, "person_counts", available_now)
+    return _start(person_counts(stream), ["name"], table, checkpoint, "person_counts", available_now)
 
 
-def read_counts(spark: SparkSession, table: str, keys: list[str],
-                value: str = "appearance_number") -> DataFrame:
-    """The current counts: per key, the value written by the latest batch."""
-    log = spark.read.parquet(table)
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (log.withColumn("_r", F.row_number().over(latest)).where("_r = 1")
-            .select(*keys, value))
+def read_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The current counts, one row per key."""
+    return SnapshotTable(table).read(spark)
