@@ -6,6 +6,7 @@ import pytest
 
 from newslens import jobs
 from newslens.operators import articles, reports, topics
+from newslens.sources import archive
 
 from .helpers import duckdb_ordered, duckdb_rows, ordered_rows, rows_of
 
@@ -38,6 +39,7 @@ CASES = {
     "normalize_text": (jobs.normalize_text, articles.NORMALIZE_TEXT_SQL),
     "dominant_topic": (jobs.dominant_topic, topics.DOMINANT_TOPIC_SQL),
     "mixture_audit": (jobs.mixture_audit, topics.MIXTURE_AUDIT_SQL),
+    "archive_gaps": (jobs.archive_gaps, archive.ARCHIVE_GAPS_SQL),
 }
 
 

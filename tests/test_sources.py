@@ -2,11 +2,15 @@
 
 import datetime as dt
 import json
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens import jobs
+from newslens.operators import reports, sampling
 from newslens.sources import archive, csv, stores
 
 DAY_FILES = T.StructType([T.StructField("file_path", T.StringType()),
@@ -175,3 +179,57 @@ def test_backlog_merge_equals_merging_day_by_day(spark, tmp_path):
     for path in (daily, at_once):
         found = stores.read_enriched(spark, path, schema).select("crt", "section", "month").collect()
         assert len(found) == 4 and {tuple(r) for r in found} == want
+
+
+def test_samples_do_not_depend_on_partitions(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    tagged = spark.read.parquet(f"{folder}/tagged_articles.parquet")
+    found = sorted(r["crt"] for r in jobs.sample_tagged_articles(spark, folder).collect())
+    assert found == sorted(r["crt"] for r in sampling.sample_articles(tagged.repartition(13), 0.1).collect())
+    assert set(found) <= {r["crt"] for r in sampling.sample_articles(tagged, 0.15).collect()}
+    assert 0.07 < len(found) / tagged.count() < 0.13
+    catalog = spark.read.parquet(f"{folder}/topic_catalog.parquet")
+    tenth, more = (sampling.sample_articles(tagged.repartition(5), fraction) for fraction in (0.1, 0.15))
+    assert jobs.sampled_top_topics(spark, folder).collect() == reports.top_topics(tenth, catalog).collect()
+    assert jobs.sampled_top_people(spark, folder).collect() == reports.top_people(more).collect()
+    assert jobs.sampled_top_person_topics(spark, folder).collect() == reports.top_person_topics(more, catalog).collect()
+
+
+def test_rewritten_topic_table_replaces_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "topics")
+    stores.write_topics(spark.createDataFrame([(1, ["a"]), (2, None)], "topic_id int, terms array<string>"), path)
+    stored = stores.write_topics(spark.createDataFrame([(3, ["b", "b"])], "topic_id int, terms array<string>"), path)
+    assert [tuple(r) for r in stored.collect()] == [(3, ["b", "b"])]
+
+
+def test_union_keeps_every_row_of_both_batches(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    fields = ["crt", *archive.FIELDS]
+    stored = spark.read.parquet(f"{folder}/news_articles.parquet").select(*fields).collect()
+    ingested = jobs.archive_ingest(spark, folder).select(*fields).collect()
+    found = jobs.union_batches(spark, folder).collect()
+    assert Counter((r["batch"], *(r[f] for f in fields)) for r in found) == Counter(
+        [("stored", *r) for r in stored] + [("archive", *r) for r in ingested])
+    assert all((r["file_path"] is None) == (r["batch"] == "stored") for r in found)
+
+
+def test_skipped_files_are_stored_next_to_the_articles(spark, data_root, tmp_path):
+    day_files = spark.read.parquet(os.path.join(data_root, "odd", "day_files.parquet"))
+    articles = archive.store_articles(day_files, str(tmp_path))
+    skipped = spark.read.parquet(str(tmp_path / "skipped_files"))
+    assert Counter(skipped.collect()) == Counter(archive.bad_files(day_files).collect())
+    files = {r["file_path"] for r in day_files.select("file_path").collect()}
+    assert {r["file_path"] for r in articles.collect()} | {r["file_path"] for r in skipped.collect()} == files
+
+
+def test_batches_are_utc_days_in_any_time_zone(spark, tmp_path):
+    spark.createDataFrame([(1, "2021-01-05", "s", "[]", 1, 1609545600 + 23 * 3600)], "crt bigint, published_date string, section string, persons string, topic int, at bigint") \
+        .selectExpr("crt", "published_date", "section", "persons", "topic", "timestamp_seconds(at) AS stored_at") \
+        .write.parquet(str(tmp_path / "tagged_articles.parquet"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        jobs.enriched_store_merge(spark, str(tmp_path), str(tmp_path / "store"))
+        assert stores.processed_batches(spark, str(tmp_path / "store")) == {dt.date(2021, 1, 2)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

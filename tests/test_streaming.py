@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from newslens.operators import reports
 from newslens.operators.entities import Gazetteer, add_persons
 from newslens.sources import archive
-from newslens.streaming import counts, ingest, tagging
+from newslens.streaming import counts, ingest, people, tagging
+from newslens.streaming.snapshots import SnapshotTable
 
 TAGGED = ("crt bigint, published_date string, section string, persons string, topic int, "
           "stored_at timestamp")
@@ -46,7 +47,7 @@ def test_streaming_person_counts_equal_batch(spark, tmp_path):
                                        str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     got = {r.name: r.appearance_number
-           for r in counts.read_counts(spark, str(tmp_path / "table"), ["name"]).collect()}
+           for r in counts.read_counts(spark, str(tmp_path / "table")).collect()}
     whole = spark.createDataFrame([r for p in pieces for r in p], TAGGED)
     want = {r.name: r.appearance_number for r in reports.count_by_person(whole).collect()}
     assert got == want
@@ -61,7 +62,7 @@ def test_streaming_topic_timeline_equals_batch(spark, tmp_path):
                                         str(tmp_path / "checkpoint"), available_now=True)
     query.awaitTermination()
     got = {(r.month, r.topic_id): r.appearance_number for r in counts.read_counts(
-        spark, str(tmp_path / "table"), ["month", "topic_id"]).collect()}
+        spark, str(tmp_path / "table")).collect()}
     whole = spark.createDataFrame([r for p in pieces for r in p], TAGGED)
     want = {(r.month, r.topic): r.appearance_number
             for r in reports.count_by_month_topic(whole).collect()
@@ -78,7 +79,7 @@ def test_streaming_resumes_from_checkpoint(spark, tmp_path):
     spark.createDataFrame(pieces[2], TAGGED).coalesce(1).write.parquet(f"{landing}/piece=002")
     counts.start_person_counts(stream, table, checkpoint, available_now=True).awaitTermination()
     got = {r.name: r.appearance_number
-           for r in counts.read_counts(spark, table, ["name"]).collect()}
+           for r in counts.read_counts(spark, table).collect()}
     whole = spark.createDataFrame([r for p in pieces for r in p], TAGGED)
     want = {r.name: r.appearance_number for r in reports.count_by_person(whole).collect()}
     assert got == want
@@ -130,3 +131,54 @@ def test_streaming_tagging_equals_batch(spark, tmp_path, names):
     want = sorted(tuple(r) for r in add_persons(whole, gazetteer).collect())
     assert got == want
     assert spark.read.parquet(table).where(F.col("crt") == 0).count() == 1
+
+
+def _delivery(path, hour, *articles):
+    """A made-up day file: its articles are given as (date, content), or it is broken."""
+    body = json.dumps({"articles": [{"published_date": d, "content": c} for d, c in articles]}) if articles != (None,) else "{"
+    return path, body, len(body), dt.datetime(2021, 5, 1, hour)
+
+
+PEOPLE_DELIVERIES = [
+    _delivery("a", 1, ("2021-05-01", "Ann Lee met Pat Kim"), ("2021-05-01", "Ann, Lee"), ("x", "Pat Kim")),
+    _delivery("b", 2, ("2021-06-01", "Ann\nLee")),
+    _delivery("a", 5, ("2021-05-01", "Ann Lee alone"), ("2021-04-30", "Pat Kim, Pat Kim")),
+    _delivery("a", 3, ("2021-05-01", "Pat Kim came too late")),
+    _delivery("c", 1, ("2021-05-09", "Pat Kim")),
+    _delivery("c", 4, None),
+    _delivery("b", 2, ("2021-06-01", "Ann\nLee")),
+]
+PEOPLE_COUNTS = {("2021-05", "Ann Lee"): 1, ("2021-04", "Pat Kim"): 1, ("2021-06", "Ann Lee"): 1}
+
+
+@pytest.mark.parametrize("pieces", [[7], [1, 1, 1, 1, 1, 1, 1], [3, 4]])
+def test_people_timeline_follows_repeated_deliveries(spark, tmp_path, pieces):
+    gazetteer = Gazetteer(spark.createDataFrame([("Ann Lee", "PERSON"), ("Pat Kim", "PERSON")], "name string, label string"))
+    rows, landed = list(PEOPLE_DELIVERIES), []
+    for n in pieces:
+        landed.append(rows[:n])
+        rows = rows[n:]
+    stream = _land(spark, landed, DAY_FILES, str(tmp_path / "landing"))
+    folders = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    people.start_people_timeline(stream, gazetteer, *folders, available_now=True).awaitTermination()
+
+    def found():
+        return {(r["month"], r["name"]): r["articles"] for r in people.read_people_timeline(spark, folders[0]).collect()}
+
+    assert found() == PEOPLE_COUNTS
+    # a later start reads only what has landed since
+    spark.createDataFrame([_delivery("b", 9, ("2021-06-01", "nobody"))], DAY_FILES).coalesce(1).write.parquet(str(tmp_path / "landing/piece=900"))
+    people.start_people_timeline(stream, gazetteer, *folders, available_now=True).awaitTermination()
+    assert found() == {key: n for key, n in PEOPLE_COUNTS.items() if key[0] != "2021-06"}
+
+
+def test_a_replayed_batch_reads_the_version_before_it(spark, tmp_path):
+    table = SnapshotTable(str(tmp_path / "t"))
+    assert table.read(spark) is None
+    for version in range(4):
+        before = table.read(spark, before=version)
+        table.write(spark.range((before.count() if before else 0) + 1), version)
+    assert table.read(spark).count() == 4 and table.read(spark, before=3).count() == 3
+    assert table.versions(spark) == [2, 3]
+    table.write(spark.range(table.read(spark, before=3).count() + 1), 3)
+    assert table.read(spark).count() == 4
