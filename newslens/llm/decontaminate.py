@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Words of test items per automaton: about 300 bytes each in every Python worker.
 AUTOMATON_WORDS = 500_000
@@ -25,7 +26,9 @@ AUTOMATON_WORDS = 500_000
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 0x80 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                 for b in range(256))
 
-_FOUND = "n_words bigint, hits array<struct<first:int,end:int>>, items array<string>"
+_FOUND = [T.StructField("n_words", T.LongType()),
+          T.StructField("hits", T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())]))),
+          T.StructField("items", T.ArrayType(T.StringType()))]
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -196,8 +199,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, text
     """
     spark = docs.sparkSession
     kept = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
-    docs = docs.select(*kept)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    docs = docs.select(*(F.col(f"`{c}`") for c in kept))
+    schema = T.StructType([*docs.schema.fields, *_FOUND])
     for turn, automaton in enumerate(_automata(items, item_id, item_text, window)):
         shared = spark.sparkContext.broadcast(automaton)
 
@@ -220,7 +223,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, text
                     [*(batch[c] for c in kept), pa.array(counts, pa.int64()), spans, pa.array(named, pa.list_(pa.string()))],
                     names=[*kept, "n_words", "hits", "items"])
 
-        docs = docs.mapInArrow(scan, f"{schema}, {_FOUND}")
+        docs = docs.mapInArrow(scan, schema)
     return docs
 
 

@@ -15,7 +15,7 @@ import struct
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 #: Words remembered by a worker, about 200 bytes each; the frequent ones come first.
-_REMEMBERED = 500_000
+_REMEMBERED = 250_000
 
 _encoders: dict[str, WordEncoder | TextEncoder] = {}
 
@@ -38,7 +38,8 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts that have an id of their own wherever they stand.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
 
     def pack(self, ids: list[int]) -> bytes:
@@ -78,8 +79,8 @@ class WordEncoder(TextEncoder, dict):
         return packed
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
+        if not text or any(token in text for token in self.special):
+            return super().encode(text)
         first, *rest = text.split(" ")
         try:
             if not first or first[-1].isspace():

@@ -9,17 +9,17 @@ up to a bound that fills the signature are thrown, so a long document costs one
 shingle and a fixed number of darts.
 
 Copies are reduced to one row before signatures are banded. In each band bucket every
-document is paired with the bucket's first and last only, never with all others; the
-exact similarity of each pair then decides, and linked documents form groups. Buckets
-that still span several groups are searched again by pairs of bands, each time from other
-documents drawn by hash, until a search links nothing new: the work stays linear in the
-bucket.
+document is paired with one other only: the bucket's most central document, the one whose
+own buckets are the fullest. A text of which many have been made agrees with them in more
+bands than they do with each other, so it is found wherever its variants meet. The exact
+similarity of each pair then decides, and linked documents form groups. A bucket that still
+holds several groups is dealt out by one more band, again and again, until none does: every
+step parts documents that only share some passages, and the work stays linear in the bucket.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -35,8 +35,6 @@ from newslens.llm.word_hashes import hashed_words, mix
 SHINGLE = 5
 #: At a similarity of 0.8 a pair misses all bands with probability 0.0001.
 BANDS, BAND_ROWS = 24, 5
-#: Bands that each band is paired with in one search between groups.
-PAIRED = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -150,41 +148,32 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["a", "b", "similarity"])
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs of each document with the first and the last of every band bucket."""
-    rows = distinct.select("id", F.explode("bands").alias("band"))
-    buckets = (rows.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-               .filter("first < last"))
-    ends = F.explode(F.array("first", "last"))
-    return (rows.join(buckets, "band").select("id", ends.alias("other")).filter("id <> other")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` other rows have too, with their number."""
+    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return rows.join(sizes, "key")
 
 
-def _candidates_between_groups(distinct: DataFrame, groups: DataFrame, seen: DataFrame, turn: int) -> DataFrame:
-    """New pairs of documents that agree in two bands but are in different groups.
+def _meetings(distinct: DataFrame) -> DataFrame:
+    """(id, at, key, weight): the buckets where a document meets others, by band, and how central it is."""
+    shared = Staged(_shared(distinct.select("id", F.posexplode("bands").alias("at", "key"))), "shared-bands").read()
+    weights = shared.groupBy("id").agg(F.sum(F.log("size")).alias("weight"))
+    return shared.join(weights, "id").select("id", "at", "key", "weight")
 
-    Documents whose buckets hold one group only, or up to three documents, have met
-    everyone there and are left out. The others are dealt by pairs of bands, which
-    parts documents that share a template from those that are nearly equal.
-    """
-    grouped = (distinct.join(groups, F.col("id") == F.col("node"), "left")
-               .select("id", "bands", F.coalesce("component", "id").alias("group")))
-    rows = grouped.select("id", "group", F.explode("bands").alias("band"))
-    mixed = (rows.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size"))
-             .filter("size > 3 and low <> high").select("band"))
-    shifts = F.array(*(F.lit((PAIRED * (turn - 1) + i) % (BANDS - 1) + 1) for i in range(PAIRED)))
-    both = F.flatten(F.transform(shifts, lambda by: F.transform(
-        "bands", lambda band, i: F.xxhash64(band, F.get("bands", (i + by) % BANDS)))))
-    dealt = (grouped.join(rows.join(mixed, "band").select("id").distinct(), "id")
-             .select("id", "group", F.explode(both).alias("key")))
-    draw = F.struct(F.xxhash64(F.lit(turn), "key", "group").alias("by_group"),
-                    F.xxhash64(F.lit(turn), "key", "id").alias("by_id"), "group", "id")
-    drawn = (dealt.groupBy("key").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
-             .filter("low.group <> high.group").select("key", F.array("low", "high").alias("drawn")))
-    return (dealt.join(drawn, "key").select("id", "group", F.explode("drawn").alias("other"))
-            .filter("group <> other.group")
-            .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-            .join(seen, ["a", "b"], "left_anti"))
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """Pairs of each document with the most central one of every bucket."""
+    central = rows.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("other"))
+    return (rows.join(central, "key").filter("id <> other")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
+def _divided(rows: DataFrame, groups: DataFrame, distinct: DataFrame, step: int) -> DataFrame:
+    """The rows of buckets that hold several groups, dealt out by one more band each."""
+    grouped = rows.join(groups, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("key")
+    finer = F.xxhash64("key", F.get("bands", (F.col("at") + step) % BANDS))
+    return _shared(rows.join(mixed, "key").join(distinct.select("id", "bands"), "id").select("id", "at", finer.alias("key"), "weight")).drop("size")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -211,16 +200,20 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, doc_id: str =
         signed = Staged(texts.mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>"), "signatures")
         distinct = Staged(signed.read().groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
                           "distinct-texts")
-        pairs = Staged(_candidates(distinct.read()), "candidates").read()
+        rows = Staged(_meetings(distinct.read()), "meetings").read()
+        pairs = Staged(_candidates(rows), "candidates").read()
         links = Staged(_links(pairs, texts, threshold), "links").read()
         groups = components(links)
-        for turn in itertools.count(1):
-            more = Staged(_candidates_between_groups(distinct.read(), groups, pairs, turn), "candidates").read()
-            found = Staged(_links(more, texts, threshold), "links").read()
-            if found.isEmpty():
+        for step in range(1, BANDS):
+            rows = Staged(_divided(rows, groups, distinct.read(), step), "divided").read()
+            if rows.isEmpty():
                 break
-            pairs, links = pairs.union(more), links.union(found)
-            groups = components(links)
+            more = Staged(_candidates(rows).join(pairs, ["a", "b"], "left_anti"), "candidates").read()
+            found = Staged(_links(more, texts, threshold), "links").read()
+            pairs = pairs.union(more)
+            if not found.isEmpty():
+                links = links.union(found)
+                groups = components(links)
         degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                   .agg(F.count(F.lit(1)).alias("links")))
         first = distinct.read().select("digest", F.col("id").alias("first"))

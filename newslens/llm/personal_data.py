@@ -104,7 +104,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.transform(find_spans(body, pattern, needs), lambda x: F.struct(
             x["start"].alias("start"), F.lit(kind).alias("kind"), x["end"].alias("end"), _features(x, kind).alias("features")))
 
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, "base", "proposals", "spans")]
     return docs.select(*kept, F.array_sort(base).alias("base"),
                        F.concat(proposed(ADDRESS_LIKE, 4, has_at), proposed(NUMBER_LIKE, 5, has_digit)).alias("proposals"))
 
@@ -168,7 +168,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     (place in ``KINDS``) and ``end``, in code points, end exclusive, in order.
 
     Null and empty texts have no spans; rows are judged one by one, so repeated rows are
-    alike.
+    alike. Columns of ``docs`` with the result's names are replaced.
     """
     scanned = Staged(scan(docs, text), "proposed-spans").read()
     return select_spans(scanned, fit_selection(scanned))

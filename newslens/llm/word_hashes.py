@@ -42,7 +42,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers.get(base, ())) < n:
-        factors = np.full(max(n, 2 * _PIECE), base, dtype=np.uint64)
+        factors = np.full(max(n, _PIECE + (1 << 16)), base, dtype=np.uint64)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
     return _powers[base][:n]

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from collections import Counter
 
@@ -62,6 +63,56 @@ def test_near_duplicates_that_only_the_middle_of_a_bucket_links(spark):
     assert found == dict.fromkeys(texts, 0)
 
 
+def test_variants_of_one_text_meet_in_it(spark):
+    draw = random.Random(10)
+    original = _text(draw, 300).split()
+    texts = {500: " ".join(original)}
+    for i in range(1000):
+        # variants are 0.87 similar to the original, and mostly below 0.8 to each other
+        words, at = list(original), draw.randrange(280)
+        words[at:at + 16] = _text(draw, 16).split()
+        texts[i if i < 500 else i + 1] = " ".join(words)
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r["group_id"] for r in found} == {0} and len(found) == 1001
+
+
+def test_links_found_of_all_there_are(spark):
+    """Recall against every pair: at a similarity of 0.8 or more, at least 0.99 of the pairs share a group."""
+    draw = random.Random(11)
+    texts, passages = [], [_text(draw, 60) for _ in range(3)]
+    for i in range(150):
+        words = f"{_text(draw, draw.randint(20, 150))} {passages[i % 3]}".split()
+        for _ in range(draw.choice([1, 1, 2, 4, 12])):
+            copy = list(words)
+            for _ in range(draw.randint(0, len(copy) // 25)):
+                copy[draw.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = dict(near_duplicates.near_duplicate_groups(docs).select("doc_id", "group_id").collect())
+    hashes = near_duplicates._all_shingles(pa.array(texts))
+    links = [(i, j) for i in range(len(texts)) for j in range(i) if near_duplicates.weighted_jaccard(hashes[i], hashes[j]) >= 0.8]
+    assert len(links) > 300
+    assert sum(group[i] == group[j] for i, j in links) >= 0.99 * len(links)
+    # and no document without a link is in a group
+    linked = {i for link in links for i in link}
+    assert all(group[i] == i and list(group.values()).count(i) == 1 for i in range(len(texts)) if i not in linked)
+
+
+def test_stages_keep_columns_of_any_name(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["size", "source_size", "target", "taken", "items", "n_words", "hits", "measures", "stratum", "base_failed", "kept", "row_key",
+             "group_id", "id", "key", "a.b"]
+    wide = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found, plain = stage(spark, wide, folder), stage(spark, docs, folder)
+        assert found.columns == wide.columns, name
+        assert sorted(found.select("doc_id", "text").collect()) == sorted(plain.select("doc_id", "text").collect()), name
+        assert found.filter(" or ".join(f"`{n}` <> concat('{n}', doc_id)" for n in names)).isEmpty(), name
+    assert corpus_pipeline.STAGES[-1][1](spark, wide, folder).count() == docs.count()
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     draw = random.Random(9)
     a, b, c, d = (_text(draw, 50) for _ in range(4))

@@ -21,7 +21,6 @@ def path():
 @pytest.fixture(scope="module")
 def expected(path):
     own = Tokenizer.from_file(path)
-    own.encode_special_tokens = True
     return [own.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
