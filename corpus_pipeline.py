@@ -19,12 +19,24 @@ from newslens.session import fresh_path
 from newslens.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns that a stage does not use in one struct, so that no name clashes with its own."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *rest).alias("_set_aside"))
+
+
+def _restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """``found`` with exactly the columns of ``docs`` again."""
+    return found.select(*(F.col(c) if c in used else F.col(f"_set_aside.`{c}`") for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs calibrated on ``labels``."""
-    measured = Staged(docs.withColumns({"stratum": F.col("lang"), "measures": quality.text_measures(F.col("text"))}),
+    used = "doc_id", "text", "lang"
+    measured = Staged(_set_aside(docs, *used).withColumns({"stratum": F.col("lang"), "measures": quality.text_measures(F.col("text"))}),
                       "measured").read()
     good = quality.good_documents(measured.select("doc_id", "stratum", "measures"), read_table(spark, folder, "labels"))
-    return quality.judge(measured, quality.fit_cutoffs(good)).filter("kept").select(*docs.columns)
+    return _restored(quality.judge(measured, quality.fit_cutoffs(good)).filter("kept"), docs, *used)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,22 +44,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows are told apart by a key of their own, as they may share an id or have none.
     """
-    numbered = Staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered").read()
+    used = "doc_id", "text"
+    numbered = Staged(_set_aside(docs, *used).withColumn("row_key", F.monotonically_increasing_id()), "numbered").read()
     groups = near_duplicate_groups(numbered, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "group_id")
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least")
     first = groups.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("group_id").agg(least).select("least.row_key")
-    return numbered.join(first, "row_key", "left_semi").select(*docs.columns)
+    return _restored(numbered.join(first, "row_key", "left_semi"), docs, *used)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without benchmark passages; documents that are mostly such passages go."""
-    found = decontaminate.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return decontaminate.remove_contamination(found).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    used = "text", "n_chars"
+    found = decontaminate.find_contamination(_set_aside(docs, *used), read_table(spark, folder, "benchmark"))
+    return _restored(decontaminate.remove_contamination(found).withColumn("n_chars", F.length("text").cast("long")), docs, *used)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as a 5 : 2 : 1 mix of their sources takes them."""
-    return mixing.take_mix(mixing.mix_sources(docs)).select(*docs.columns)
+    used = "doc_id", "text", "source"
+    return _restored(mixing.take_mix(mixing.mix_sources(_set_aside(docs, *used))), docs, *used)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
