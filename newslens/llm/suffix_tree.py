@@ -34,7 +34,8 @@ MIN_COUNT = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x5851F42D4C957F2D)
-_TOKENS = 4_000_000
+#: Tokens that a task counts at a time.
+_TOKENS = 500_000
 #: Parts of the bitmap that are built separately, and the bits that it has at most.
 _BLOCKS, _MOST_BITS = 64, 1 << 30
 

@@ -97,6 +97,29 @@ def test_personal_data_formats(spark):
                                      6: "email:0:5,email:5:11"}
 
 
+def test_spans_beyond_the_fixed_formats(spark):
+    # made-up addresses, numbers and keys throughout
+    draw = random.Random(3)
+
+    def digits(n):
+        return "".join(draw.choices("0123456789", k=n))
+
+    def key():
+        return "".join(draw.choices("0123456789abcdef", k=40))
+
+    texts = [f"mail u{i}.{digits(2)}@mail{i % 9}.example.org or +1 ({digits(3)}) 555-{digits(4)} on 2021-0{i % 9 + 1}-1{i % 10}, "
+             f"order {digits(16)}, paid {digits(2)} {digits(3)} {digits(3)}, from 10.{i % 256}.0.{i % 99} not 10.{300 + i}.0.1, token = \"{key()}\"" for i in range(400)]
+    asked = {1000: ("call 1 (555) 555-0142 now", ["number:5:21"]), 1001: ("joe.77 (at) mail3 (dot) example (dot) org", ["address:0:41"]),
+             1002: (f"it was {key()} there", ["secret:7:47"]), 1003: ("on 2021-03-14 we sold 12 500 300 of 1234567", []),
+             1004: ("see part-number-catalogue-19-for-everything here", []), 1005: (None, [])}
+    docs = spark.createDataFrame([*enumerate(texts), *((i, text) for i, (text, _) in asked.items())], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs.withColumn("spans", F.lit("clash"))).select("doc_id", personal_data.describe(F.col("spans")).alias("s"))
+    spans = {r["doc_id"]: r["s"].split(",") if r["s"] else [] for r in found.collect()}
+    assert {i: spans[i] for i in asked} == {i: want for i, (_, want) in asked.items()}
+    kinds = Counter(x.split(":")[0] for i in range(400) for x in spans[i])
+    assert kinds["email"] == kinds["ip"] == kinds["phone"] == 400 and kinds["secret"] > 380 and kinds["number"] + kinds["address"] < 8
+
+
 def test_trees_become_the_same_decisions(spark):
     texts = [f"write to user{i}@mail.example.org or key={i * 7919:08d}x" for i in range(400)]  # made-up rows
     scanned = personal_data.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
