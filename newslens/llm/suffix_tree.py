@@ -1,12 +1,14 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two words that pass a divergence test against
-the context one word shorter. A word's probability comes from the longest suffix of the
+The tree's states are contexts of some words that pass a divergence test against the
+context one word shorter. A word's probability comes from the longest suffix of the
 text before it that is a state; a state's distribution is smoothed towards its parent's,
 down to smoothed word frequencies at the root.
 
-All pairs and triples of words are counted exactly, and those that occur ``MIN_COUNT``
-times are in the tree, so the tree grows with the corpus. Every string adds a fixed amount
+All strings of words that occur ``MIN_COUNT`` times are in the tree with their exact counts,
+so the tree grows with the corpus. They are counted by length: a string is only counted where
+both strings one word shorter are in the tree, as it cannot be more frequent than they are.
+Every string adds a fixed amount
 to the score of a text for each time it occurs there. The amounts of the most frequent
 strings are broadcast, a bounded number; all others are joined by shuffle. Words and
 strings are told apart by 64-bit hashes.
@@ -15,6 +17,7 @@ strings are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from newslens.llm.word_hashes import hashed_words, mix
 ROOT_COUNT = 0.1
 #: Occurrences that a parent's distribution counts for in its child's.
 PARENT_COUNT = 20.0
-#: Occurrences from which a pair or triple is in the tree: fewer are too few for the divergence test.
+#: Occurrences from which a string is in the tree: fewer are too few for the divergence test.
 MIN_COUNT = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -38,22 +41,24 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _TOKENS = 500_000
 #: Parts of the bitmap that are built separately, and the bits that it has at most.
 _BLOCKS, _MOST_BITS = 64, 1 << 30
+#: Parts in which the amounts of rare strings are looked up, one after the other, to hold less on disk.
+_TURNS = 4
 
 
 class _Strings:
-    """The tokens of some documents, and the strings of one to three tokens ending at each.
+    """The tokens of some documents, and the strings of one to ``longest`` tokens ending at each.
 
     A string is its context, which is all but its last token, and its parent, which is all
     but its first. Places where no string of a length ends have a zero.
     """
 
-    def __init__(self, words: np.ndarray, offsets: np.ndarray):
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, longest: int):
         tokens = np.insert(words, offsets[1:], _END)
         self.starts = offsets[:-1] + np.arange(len(offsets) - 1)
         self.sizes = np.diff(offsets) + 1
         place = np.arange(len(tokens)) - np.repeat(self.starts, self.sizes)
         self.keys, self.contexts = [tokens], [np.zeros(len(tokens), dtype=np.uint64)]
-        for depth in (1, 2):
+        for depth in range(1, longest):
             self.contexts.append(np.where(place >= depth, np.roll(self.keys[-1], 1), np.uint64(0)))
             self.keys.append(np.where(place >= depth, _key(self.contexts[-1], self.keys[-1]), np.uint64(0)))
 
@@ -62,15 +67,16 @@ def _key(context: np.ndarray, parent: np.ndarray) -> np.ndarray:
     return mix(mix(context + _STEP) * _STEP + parent)
 
 
-def _count(depth: int, buckets: int):
-    """The strings of some tokens with their counts, packed by ranges of their keys."""
+def _count(depth: int, buckets: int, shorter=None):
+    """The strings of some tokens with their counts, packed by ranges of their keys.
+
+    ``shorter`` is a broadcast bitmap of the strings one token shorter that are in the tree.
+    """
     edges = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
 
     def packed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         keys, contexts, parents = (np.concatenate(x) for x in zip(*parts))
         keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-        if depth and len(keys) and keys[0] == 0:
-            keys, at, n = keys[1:], at[1:], n[1:]
         ends = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
         def pack(values: np.ndarray) -> pa.Array:
@@ -85,9 +91,15 @@ def _count(depth: int, buckets: int):
         parts, held = [], 0
         for batch in batches:
             for _, _, words, offsets in hashed_words(batch["text"]):
-                own = _Strings(words, offsets)
-                parts.append((own.keys[depth], own.contexts[depth], own.keys[max(depth - 1, 0)]))
-                held += len(own.keys[depth])
+                own = _Strings(words, offsets, depth + 1)
+                found = own.keys[depth], own.contexts[depth], own.keys[max(depth - 1, 0)]
+                if depth:
+                    found = [x[found[0] != 0] for x in found]
+                    for place in (1, 2):
+                        often = _marked(shorter.value, found[place])
+                        found = [x[often] for x in found]
+                parts.append(found)
+                held += len(found[0])
                 if held >= _TOKENS:
                     yield packed(parts)
                     parts, held = [], 0
@@ -115,10 +127,14 @@ def _total(depth: int, least: int):
     return total
 
 
-def count_strings(texts: DataFrame, depth: int, least: int) -> DataFrame:
-    """``key``, ``context``, ``parent`` and ``n`` of the strings of ``depth`` + 1 tokens that occur ``least`` times."""
+def count_strings(texts: DataFrame, depth: int, least: int, shorter: DataFrame | None = None) -> DataFrame:
+    """``key``, ``context``, ``parent`` and ``n`` of the strings of ``depth`` + 1 tokens that occur ``least`` times.
+
+    ``shorter`` has the keys of all strings of ``depth`` tokens that do.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(_bitmap(shorter, shorter.count())) if depth else None
     buckets = 8 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (texts.mapInArrow(_count(depth, buckets), "bucket int, context binary, parent binary, n binary")
+    return (texts.mapInArrow(_count(depth, buckets, marks), "bucket int, context binary, parent binary, n binary")
             .groupBy("bucket").applyInArrow(_total(depth, least), "key bigint, context bigint, parent bigint, n bigint"))
 
 
@@ -167,11 +183,12 @@ def _bitmap(keys: DataFrame, count: int) -> np.ndarray:
     """A row of bits for each block of keys; both bits of every key in ``keys`` are set."""
     bits = min(1 << max(20, (16 * count).bit_length()), _MOST_BITS) // _BLOCKS
 
-    def mark(block: pa.Table) -> pa.Table:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(bits, dtype=bool)
-        for places in _places(block["key"].to_numpy().view(np.uint64), bits):
-            found[places] = True
-        return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(found).tobytes()], pa.binary())})
+        for batch in batches:
+            for places in _places(batch["key"].to_numpy().view(np.uint64), bits):
+                found[places] = True
+        yield pa.RecordBatch.from_arrays([batch["block"][:1], pa.array([np.packbits(found).tobytes()], pa.binary())], names=["block", "bits"])
 
     whole = np.zeros((_BLOCKS, bits // 8), dtype=np.uint8)
     marked = keys.select("key", F.shiftrightunsigned("key", 58).cast("int").alias("block")).groupBy("block")
@@ -189,25 +206,32 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
-def _score(frequent, unseen: float):
+def _amounts(strings: DataFrame, states: DataFrame | None) -> Staged:
+    """What each occurrence of a string adds: as a string, and as the context of the token after it."""
+    if states:
+        strings = strings.join(states, F.col("key") == F.col("context"), "left").withColumn("more", F.col("more") + F.coalesce("others", F.lit(0.0)))
+    return Staged(strings.select("key", "n", "root", F.col("more").alias("ratio")).filter("root > 0 or ratio <> 0"), "amounts")
+
+
+def _score(frequent, unseen: float, longest: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, amounts, bitmap = frequent.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, end, words, offsets in hashed_words(batch["text"]):
-                own = _Strings(words, offsets)
+                own = _Strings(words, offsets, longest)
                 # strings of all lengths by the token that they end at
                 wanted = np.stack(own.keys, axis=1).reshape(-1)
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 known = keys[at] == wanted
-                root, ratio = (np.add.reduceat(np.where(known, x[at], 0), 3 * own.starts) for x in amounts)
+                root, ratio = (np.add.reduceat(np.where(known, x[at], 0), longest * own.starts) for x in amounts)
                 left = np.flatnonzero(~known & (wanted != 0))
                 left = left[_marked(bitmap, wanted[left])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(end - first)), batch["doc_id"].slice(first, end - first), batch["held_out"].slice(first, end - first),
-                     pa.array(own.sizes.astype(np.int64)), pa.array(np.add.reduceat(known[::3], own.starts, dtype=np.int64)),
+                     pa.array(own.sizes.astype(np.int64)), pa.array(np.add.reduceat(known[::longest], own.starts, dtype=np.int64)),
                      pa.array(root + unseen * own.sizes), pa.array(ratio),
-                     pa.ListArray.from_arrays(np.searchsorted(left, 3 * np.append(own.starts, len(known) // 3)).astype(np.int32), wanted[left].view(np.int64))],
+                     pa.ListArray.from_arrays(np.searchsorted(left, longest * np.append(own.starts, len(known) // longest)).astype(np.int32), wanted[left].view(np.int64))],
                     names=["row", "doc_id", "held_out", "n_tokens", "n_known", "root", "ratio", "rare"])
                 row += end - first
 
@@ -215,7 +239,7 @@ def _score(frequent, unseen: float):
 
 
 def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", max_context: int = 3) -> DataFrame:
     """One row per row of ``docs``: id, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
@@ -223,7 +247,7 @@ def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc
     counts as false). A text is its words, ignoring the case of A-Z, and an end, so a null
     or empty text has one token. ``n_known`` counts tokens met in training, ``base_score``
     is the log10 probability under smoothed word frequencies, ``score`` the tree's. With
-    nothing to learn from, every word is unknown. Strings whose share of all training
+    nothing to learn from, every word is unknown. Contexts have at most ``max_context`` words. Strings whose share of all training
     tokens reaches ``min_share`` are broadcast; it changes the speed, not the scores.
     """
     spark = docs.sparkSession
@@ -235,17 +259,18 @@ def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc
         words = counted.read()
         tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
         floor = float(tokens + ROOT_COUNT * (distinct + 1))
-        often = words.filter(F.col("n") >= MIN_COUNT).withColumn("p", (F.col("n") + ROOT_COUNT) / floor)
-        states, pairs = _level(count_strings(training, 1, MIN_COUNT), often)
-        longer_states, triples = _level(count_strings(training, 2, MIN_COUNT), pairs.read())
-        # what each occurrence of a string adds: as a string, and as the context of the token after it
-        root, none, others = F.log10((F.col("n") + ROOT_COUNT) / ROOT_COUNT), F.lit(0.0), F.coalesce("others", F.lit(0.0))
-        amounts = Staged(
-            words.join(states.read(), F.col("key") == F.col("context"), "left").select("key", "n", root.alias("root"), others.alias("ratio"))
-            .union(pairs.read().join(longer_states.read(), F.col("key") == F.col("context"), "left").select("key", "n", none, F.col("more") + others))
-            .union(triples.read().select("key", "n", none, "more")).filter("root > 0 or ratio <> 0"), "amounts").read()
-        for staged in (counted, states, pairs, longer_states, triples):
-            staged.discard()
+        none = F.lit(0.0)
+        level, strings = counted, words.select("key", "n", F.log10((F.col("n") + ROOT_COUNT) / ROOT_COUNT).alias("root"), none.alias("more"))
+        shorter, amounts = words.filter(F.col("n") >= MIN_COUNT).withColumn("p", (F.col("n") + ROOT_COUNT) / floor), []
+        for depth in range(1, max_context + 1):
+            states, longer = _level(count_strings(training, depth, MIN_COUNT, shorter), shorter)
+            amounts.append(_amounts(strings, states.read()).read())
+            states.discard()
+            level.discard()
+            level, shorter = longer, longer.read()
+            strings = shorter.select("key", "n", none.alias("root"), "more")
+        amounts = reduce(DataFrame.union, amounts, _amounts(strings, None).read())
+        level.discard()
         # at most 1 / min_share rows for each length
         frequent = amounts.filter(F.col("n") >= min_share * tokens).select("key", "root", "ratio").toPandas()
         rare = amounts.filter(F.col("n") < min_share * tokens).select("key", F.col("root").alias("rare_root"), F.col("ratio").alias("rare_ratio"))
@@ -254,10 +279,15 @@ def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc
         added = [np.append(frequent[name].to_numpy(dtype=float), 0.0)[order] for name in ("root", "ratio")]
         shared = spark.sparkContext.broadcast((keys[order], added, _bitmap(rare, rare.count())))
         unseen = float(np.log10(ROOT_COUNT / floor))
-        scored = Staged(rows.mapInArrow(_score(shared, unseen), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+        scored = Staged(rows.mapInArrow(_score(shared, unseen, max_context + 1), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                         "root double, ratio double, rare array<bigint>"), "scored").read()
-    more = (scored.select("row", F.explode("rare").alias("key")).join(rare, "key").groupBy(F.col("row").alias("of"))
-            .agg(F.sum("rare_root").alias("rare_root"), F.sum("rare_ratio").alias("rare_ratio"), F.count_if(F.col("rare_root") > 0).alias("rare_known")))
+        asked, sums = scored.select(F.col("row").alias("of"), F.explode("rare").alias("key")), []
+        for turn in range(_TURNS):
+            now = F.pmod("key", F.lit(_TURNS)) == turn
+            sums.append(Staged(asked.filter(now).join(rare.filter(now), "key").groupBy("of").agg(
+                F.sum("rare_root").alias("rare_root"), F.sum("rare_ratio").alias("rare_ratio"),
+                F.count_if(F.col("rare_root") > 0).alias("rare_known")), "rare-sums").read())
+    more = reduce(DataFrame.union, sums).groupBy("of").agg(*(F.sum(name).alias(name) for name in ("rare_root", "rare_ratio", "rare_known")))
     base = F.col("root") + F.coalesce("rare_root", F.lit(0.0))
     return scored.join(more, F.col("row") == F.col("of"), "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
