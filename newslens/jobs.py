@@ -16,7 +16,7 @@ from newslens.operators import articles as articles_ops
 from newslens.operators import bursts, candidates, entities
 from newslens.operators import lexicon as lexicon_ops
 from newslens.operators import phrases as phrases_ops
-from newslens.operators import network, reading, reports
+from newslens.operators import network, people, reading, reports
 from newslens.operators import tokens as tokens_ops
 from newslens.operators import sketches, similarity, topics
 from newslens.operators import vocabulary as vocabulary_ops
@@ -322,6 +322,16 @@ def candidate_names(spark: SparkSession, folder: str) -> DataFrame:
     return candidates.candidate_names(_articles(spark, folder), _gazetteer(spark, folder))
 
 
+def found_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of all names, listed or not; each article's people go to a new table in the shared folder."""
+    articles, gazetteer = _articles(spark, folder), _gazetteer(spark, folder)
+    path = fresh_path(spark, "found-people")
+    people.found_people(articles, gazetteer).write.parquet(path + "/names")
+    found = spark.read.parquet(path + "/names")
+    people.people_of_articles(articles, gazetteer, found).write.parquet(path + "/articles")
+    return found
+
+
 def add_persons(spark: SparkSession, folder: str) -> DataFrame:
     return entities.add_persons(_articles(spark, folder), _gazetteer(spark, folder))
 
