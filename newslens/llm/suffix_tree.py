@@ -42,7 +42,7 @@ _TOKENS = 500_000
 #: Parts of the bitmap that are built separately, and the bits that it has at most.
 _BLOCKS, _MOST_BITS = 64, 1 << 30
 #: Parts in which the amounts of rare strings are looked up, one after the other, to hold less on disk.
-_TURNS = 4
+_TURNS = 2
 
 
 class _Strings:
@@ -213,20 +213,25 @@ def _amounts(strings: DataFrame, states: DataFrame | None) -> Staged:
     return Staged(strings.select("key", "n", "root", F.col("more").alias("ratio")).filter("root > 0 or ratio <> 0"), "amounts")
 
 
-def _score(frequent, unseen: float, longest: int):
+def _score(tree, unseen: float, longest: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, amounts, bitmap = frequent.value
+        keys, amounts, bitmap = tree.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, end, words, offsets in hashed_words(batch["text"]):
                 own = _Strings(words, offsets, longest)
                 # strings of all lengths by the token that they end at
                 wanted = np.stack(own.keys, axis=1).reshape(-1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = keys[at] == wanted
-                root, ratio = (np.add.reduceat(np.where(known, x[at], 0), longest * own.starts) for x in amounts)
-                left = np.flatnonzero(~known & (wanted != 0))
-                left = left[_marked(bitmap, wanted[left])]
+                at = np.flatnonzero(wanted)
+                at = at[_marked(bitmap, wanted[at])]
+                place = np.minimum(np.searchsorted(keys, wanted[at]), len(keys) - 1)
+                frequent = keys[place] == wanted[at]
+                left, at, place = at[~frequent], at[frequent], place[frequent]
+                known = np.zeros(len(wanted), dtype=bool)
+                known[at] = True
+                root, ratio = np.zeros((2, len(wanted)))
+                root[at], ratio[at] = (x[place] for x in amounts)
+                root, ratio = (np.add.reduceat(x, longest * own.starts) for x in (root, ratio))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(end - first)), batch["doc_id"].slice(first, end - first), batch["held_out"].slice(first, end - first),
                      pa.array(own.sizes.astype(np.int64)), pa.array(np.add.reduceat(known[::longest], own.starts, dtype=np.int64)),
@@ -277,7 +282,7 @@ def score_documents(docs: DataFrame, held_out: str, min_share: float = 2e-6, doc
         keys = np.append(frequent["key"].to_numpy(dtype=np.int64).view(np.uint64), np.uint64(0))
         order = np.argsort(keys)
         added = [np.append(frequent[name].to_numpy(dtype=float), 0.0)[order] for name in ("root", "ratio")]
-        shared = spark.sparkContext.broadcast((keys[order], added, _bitmap(rare, rare.count())))
+        shared = spark.sparkContext.broadcast((keys[order], added, _bitmap(amounts, amounts.count())))
         unseen = float(np.log10(ROOT_COUNT / floor))
         scored = Staged(rows.mapInArrow(_score(shared, unseen, max_context + 1), "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                         "root double, ratio double, rare array<bigint>"), "scored").read()
