@@ -7,19 +7,17 @@ of several random bit orders all rows are ranked by their permuted signature
 consecutive ranks. Rows are compared with the rows of their own and the next
 block only, so the work per row is fixed and a heap of identical mixtures
 is spread over many blocks instead of forming one hot group. Each row carries
-its unit-length mixture into the blocks, so a candidate pair is scored where
-the block join forms it; only (article, neighbour, similarity) rows are
-shuffled afterwards, and repeats of a pair from several orders collapse
-map-side. Every reported similarity is the cosine of its pair.
+its unit-length mixture into the blocks, where all pairs are scored at once
+and only a row's best neighbours are kept: the best of all orders are among the
+best of each, so no other pair is ever stored or shuffled. Every reported
+similarity is the cosine of its pair.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.mixtures import N_TOPICS, mixture_fault
@@ -30,16 +28,39 @@ BITS = 24
 ORDERS = 16
 BLOCK = 64
 NEIGHBOURS = 5
+# Blocks scored by one call; only the first block of each span is sent twice
+SPAN = 16
 
 
 def _dot(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
 
 
-def _dot_unrolled(a: Column, b: Column, dims: int) -> Column:
-    """Dot product of two arrays of known length as one compiled sum, with
-    no per-row array or lambda; used on the many candidate pairs."""
-    return functools.reduce(operator.add, [a[i] * b[i] for i in range(dims)])
+def _best_neighbours(k: int, dims: int):
+    """A function that scores the rows of one span of blocks and keeps each row's k best neighbours.
+
+    Rows meet those of their own and the next block. Of equal neighbours the lowest crt is first.
+    """
+    def best(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("crt").combine_chunks()
+        crt, block = table["crt"].to_numpy(), table["b"].to_numpy()
+        units = table["u"].combine_chunks().flatten().to_numpy().reshape(-1, dims)
+        found = [(crt[:0], crt[:0], units[:0, 0])]
+        for b in np.unique(block[block // SPAN == key[0].as_py()]):
+            rows, others = np.flatnonzero(block == b), np.flatnonzero((block == b) | (block == b + 1))
+            alike = np.zeros((len(rows), len(others)))
+            for i in range(dims):
+                alike += units[rows, i][:, None] * units[others, i]
+            names, first = np.unique(crt[others], return_index=True)
+            alike = np.maximum.reduceat(alike, first, axis=1)
+            alike[crt[rows][:, None] == names] = -1.0
+            near = np.argsort(-alike, axis=1, kind="stable")[:, :k]
+            similarity = np.take_along_axis(alike, near, axis=1)
+            real = similarity >= 0
+            found.append((np.repeat(crt[rows], real.sum(axis=1)), names[near[real]], similarity[real]))
+        return pa.table(dict(zip(("a", "c", "similarity"), map(np.concatenate, zip(*found)))))
+
+    return best
 
 
 def similar_articles(mixtures: DataFrame, k: int = NEIGHBOURS, bits: int = BITS,
@@ -65,14 +86,13 @@ def similar_articles(mixtures: DataFrame, k: int = NEIGHBOURS, bits: int = BITS,
         perm, F.lit(0).cast("long"), lambda acc, b: acc * 2 + F.col("bits")[b].cast("long")))
     keyed = signed.select("crt", "u", F.posexplode(keys).alias("order", "key"))
     ranked = number_rows(keyed, [F.col("order"), F.col("key"), F.col("crt")], "r")
-    blocks = ranked.select("crt", "u", (F.col("r") / F.lit(block)).cast("long").alias("b"))
-    left = blocks.select(F.col("crt").alias("a"), F.col("u").alias("ua"), "b")
-    right = blocks.select(F.col("crt").alias("c"), F.col("u").alias("uc"),
-                          F.explode(F.array(F.col("b"), F.col("b") - 1)).alias("b"))
-    scored = (left.join(right, "b").where(F.col("a") != F.col("c"))
-              .select("a", "c", _dot_unrolled(F.col("ua"), F.col("uc"), dims)
-                      .alias("similarity"))
-              .groupBy("a", "c").agg(F.max("similarity").alias("similarity")))
+    blocks = ranked.where(F.col("crt").isNotNull()).select(
+        F.col("crt").cast("long"), "u", F.floor(F.col("r") / F.lit(block)).alias("b"))
+    span = F.floor(F.col("b") / SPAN)
+    spans = F.when(F.col("b") % SPAN == 0, F.array(span, span - 1)).otherwise(F.array(span))
+    scored = (blocks.withColumn("span", F.explode(spans)).groupBy("span")
+              .applyInArrow(_best_neighbours(k, dims), "a long, c long, similarity double")
+              .repartition("a").groupBy("a", "c").agg(F.max("similarity").alias("similarity")))
     order = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("c"))
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("a").alias("crt"), F.col("rank").cast("int").alias("rank"),

@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from newslens.operators.similarity import similar_articles
+from newslens.operators.similarity import _best_neighbours, similar_articles
 
 SCHEMA = T.StructType([T.StructField("crt", T.LongType()),
                        T.StructField("mixture", T.ArrayType(T.DoubleType()))])
@@ -104,3 +105,14 @@ def test_copies_find_each_other(spark, mixture_rows):
         neighbours = {c for _, c, _ in got[crt]}
         assert neighbours <= copies
         assert all(s == pytest.approx(1.0, abs=1e-12) for s, _, _ in got[crt])
+
+
+def test_only_the_best_of_a_block_leave_it():
+    """Scoring a block gives each row its k best neighbours, not all pairs, and no repeated key as its own neighbour."""
+    units = np.eye(30)[[0, 0, 0, 1, 1, 0, 0]]
+    rows = pa.table({"crt": [5, 3, 9, 7, 8, 3, 4], "u": units.tolist(), "b": [16, 16, 16, 17, 17, 17, 32]})
+    found = _best_neighbours(2, 30)((pa.scalar(1),), rows.slice(0, 6)).to_pylist()
+    pairs = {(r["a"], r["c"]): r["similarity"] for r in found}
+    assert {c for a, c in pairs if a == 5} == {3, 9} and {c for a, c in pairs if a == 9} == {3, 5}
+    assert all(a != c for a, c in pairs) and pairs[7, 8] == 1.0
+    assert len(found) == 12
