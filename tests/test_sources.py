@@ -5,6 +5,7 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -233,3 +234,14 @@ def test_batches_are_utc_days_in_any_time_zone(spark, tmp_path):
         assert stores.processed_batches(spark, str(tmp_path / "store")) == {dt.date(2021, 1, 2)}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_day_files_are_parsed_in_small_parts():
+    """However many files a batch has, the articles of a few are handed on before the next are parsed."""
+    bodies = [json.dumps({"articles": [{"title": str(i)}] * (i % 3)}) for i in range(1000)]
+    batch = pa.record_batch({"file_path": [str(i) for i in range(1000)], "body": bodies})
+    parts = list(archive.parse_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= archive.BODIES_AT_ONCE
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(r["file_path"], r["reason"], [a["title"] for a in r["articles"]]) for r in rows] == [
+        (str(i), None if i % 3 else "empty_list", [str(i)] * (i % 3)) for i in range(1000)]
