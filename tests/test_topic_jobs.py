@@ -147,3 +147,11 @@ def test_new_articles_are_scored_by_an_earlier_model(spark, odd):
     assert sorted(found) == every[-len(found):] and 0.05 * len(every) < len(found) < 0.15 * len(every)
     for r in found.values():
         assert r["topic"] is None or r["mixture"].index(max(r["mixture"])) == r["topic"]
+
+
+def test_new_articles_from_the_last_files_are_scored_by_all_cores(spark, articles, stop_words, tmp_path):
+    articles.repartitionByRange(8, "crt").write.parquet(str(tmp_path / "news_articles.parquet"))
+    stop_words.write.parquet(str(tmp_path / "stop_words.parquet"))
+    enrich.fit(articles, stop_words, k=3, passes=1).model.save(str(tmp_path / "model"))
+    found = jobs.score_new_articles(spark, str(tmp_path), str(tmp_path / "model"))
+    assert found.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
