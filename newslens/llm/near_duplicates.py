@@ -15,6 +15,7 @@ bands than they do with each other, so it is found wherever its variants meet. T
 similarity of each pair then decides, and linked documents form groups. A bucket that still
 holds several groups is dealt out by one more band, again and again, until none does: every
 step parts documents that only share some passages, and the work stays linear in the bucket.
+All steps are taken in one pass, by a key for each number of bands.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.llm.components import components
+from newslens.llm.components import components, united
 from newslens.llm.staging import Staged, short_lived_shuffles
 from newslens.llm.word_hashes import hashed_words, mix
 
@@ -168,12 +169,22 @@ def _candidates(rows: DataFrame) -> DataFrame:
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
-def _divided(rows: DataFrame, groups: DataFrame, distinct: DataFrame, step: int) -> DataFrame:
-    """The rows of buckets that hold several groups, dealt out by one more band each."""
-    grouped = rows.join(groups, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("component", "id").alias("group"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("key")
-    finer = F.xxhash64("key", F.get("bands", (F.col("at") + step) % BANDS))
-    return _shared(rows.join(mixed, "key").join(distinct.select("id", "bands"), "id").select("id", "at", finer.alias("key"), "weight")).drop("size")
+def _divided(rows: DataFrame, groups: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several groups, dealt out by one more band at a time until none does."""
+    def mixed(grouped: DataFrame) -> DataFrame:
+        return grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("key")
+
+    grouped = rows.join(groups, F.col("id") == F.col("node"), "left").select("id", "at", "key", "weight", F.coalesce("component", "id").alias("group"))
+    found = grouped.join(mixed(grouped), "key").join(distinct.select("id", "bands"), "id")
+    # the bands from the bucket's own on, in a circle
+    circle = found.select("id", "at", "weight", "group", F.slice(F.concat("bands", "bands"), F.col("at") + 1, F.lit(BANDS)).alias("circle"))
+
+    def key(n):
+        return F.xxhash64("at", F.slice("circle", F.lit(1), n))
+
+    keys = F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda n: F.struct(key(n).alias("key"), key(n - 1).alias("before")))
+    steps = Staged(_shared(circle.select("id", "weight", "group", F.inline(keys))), "divided").read()
+    return steps.join(mixed(steps).toDF("before"), "before").select("id", "key", "weight")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -204,16 +215,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, doc_id: str =
         pairs = Staged(_candidates(rows), "candidates").read()
         links = Staged(_links(pairs, texts, threshold), "links").read()
         groups = components(links)
-        for step in range(1, BANDS):
-            rows = Staged(_divided(rows, groups, distinct.read(), step), "divided").read()
-            if rows.isEmpty():
-                break
-            more = Staged(_candidates(rows).join(pairs, ["a", "b"], "left_anti"), "candidates").read()
-            found = Staged(_links(more, texts, threshold), "links").read()
-            pairs = pairs.union(more)
-            if not found.isEmpty():
-                links = links.union(found)
-                groups = components(links)
+        finer = Staged(_candidates(_divided(rows, groups, distinct.read())).join(pairs, ["a", "b"], "left_anti"), "candidates").read()
+        more = Staged(_links(finer, texts, threshold), "links").read()
+        links, groups = links.union(more), united(groups, more)
         degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
                   .agg(F.count(F.lit(1)).alias("links")))
         first = distinct.read().select("digest", F.col("id").alias("first"))

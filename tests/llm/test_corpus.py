@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newslens.llm import near_duplicates
-from newslens.llm.components import components
+from newslens.llm.components import components, united
 from newslens.llm.language_id import fit_languages, identify_languages
 from newslens.llm.mixing import mix_sources, source_targets, take_mix
 from newslens.llm.suffix_tree import score_documents
@@ -128,6 +128,25 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 0 for i in range(51)} | {i: 900 for i in range(900, 1001)}
 
 
+def test_new_links_unite_groups_and_cost_nothing_within_one(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)], "node long, component long")
+    assert united(groups, spark.createDataFrame([(2, 3), (7, 8)], "a long, b long")) is groups
+    found = united(groups, spark.createDataFrame([(2, 3), (3, 8), (9, 10)], "a long, b long"))
+    assert dict(found.collect()) == {1: 1, 2: 1, 3: 1, 7: 1, 8: 1, 9: 9, 10: 9}
+
+
+def test_groups_that_share_a_passage_are_found_in_one_division(spark, monkeypatch):
+    draw = random.Random(12)
+    shared = _text(draw, 60)
+    # texts made up for the test: ten groups of three that all hold one long passage
+    texts = [f"{shared} {own} end{i}" for own in (_text(draw, 90) for _ in range(10)) for i in range(3)]
+    written, write = [], near_duplicates.Staged.__init__
+    monkeypatch.setattr(near_duplicates.Staged, "__init__", lambda self, df, name, *by: (written.append(name), write(self, df, name, *by))[1])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: i - i % 3 for i in range(30)}
+    assert written.count("divided") == 1
+
+
 def test_targets_stop_and_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_targets(sizes, (5, 2, 1), 3).collect()}
