@@ -30,13 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.llm.components import components, united
-from newslens.llm.staging import Staged, short_lived_shuffles
+from newslens.llm.staging import Staged, short_lived_shuffles, small_batches
 from newslens.llm.word_hashes import hashed_words, mix
 
 SHINGLE = 5
 #: At a similarity of 0.8 a pair misses all bands with probability 0.0001.
 BANDS, BAND_ROWS = 24, 5
 
+#: Bytes of text signed at a time; the darts of more would take much of a worker's memory.
+SIGNED_BYTES = 1 << 18
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,7 +113,7 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, words, offsets in hashed_words(batch["text"]):
+        for row, end, words, offsets in hashed_words(batch["text"], SIGNED_BYTES):
             hashes, counts = shingles(words, offsets)
             some = np.flatnonzero(counts)
             if not len(some):
@@ -207,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, doc_id: str =
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), small_batches(spark):
         signed = Staged(texts.mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>"), "signatures")
         distinct = Staged(signed.read().groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")),
                           "distinct-texts")

@@ -13,6 +13,7 @@ from newslens.llm import near_duplicates
 from newslens.llm.components import components, united
 from newslens.llm.language_id import fit_languages, identify_languages
 from newslens.llm.mixing import mix_sources, source_targets, take_mix
+from newslens.llm.staging import small_batches
 from newslens.llm.suffix_tree import score_documents
 from newslens.llm.word_hashes import hashed_words
 
@@ -147,6 +148,19 @@ def test_groups_that_share_a_passage_are_found_in_one_division(spark, monkeypatc
     assert written.count("divided") == 1
 
 
+def test_small_batches_end_with_their_jobs(spark):
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+
+    def largest():
+        return spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0]
+
+    before = largest()
+    with small_batches(spark):
+        assert largest() <= 1000
+    assert largest() == before
+
+
 def test_targets_stop_and_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 500), (None, 490)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_targets(sizes, (5, 2, 1), 3).collect()}
