@@ -76,3 +76,10 @@ def test_two_rounds_match_brute_force(spark, data_root):
     want = {c: _python_merge(d, second) for c, d in first.items()}
     got = {r.crt: r.tokens for r in jobs.merge_trigrams(spark, folder).collect()}
     assert got == want
+
+
+def test_pairs_of_tokens_are_not_shuffled_to_find_accepted_ones(spark):
+    merged = phrases.merge_phrases(_tokens(spark, [(1, ["new", "york", "city"]), (2, ["york", "new"])]), _pairs(spark, [("new", "york")]))
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.splitlines() if "LeftSemi" in line and "BroadcastHashJoin" in line]
+    assert dict(merged.collect()) == {1: ["new_york", "city"], 2: ["york", "new"]}
